@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.relational import update_where
@@ -102,6 +102,38 @@ def _substitute(value: Column | str, values: Sequence[str]) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
 
+def effective_segments(
+    lookup: DataFrame, key: str, start: str, end: str, value: str, out: str, count_out: str | None = None
+) -> DataFrame:
+    """Cut each key's validity intervals ``[start, end)`` into disjoint segments.
+
+    Every boundary of a key starts a segment; each segment carries the smallest
+    ``value`` (and the number) of the lookup rows covering it, so a point in
+    time falls in at most one segment.  Rows with a NULL bound or an empty
+    interval cover nothing.  Built on the lookup alone (reference data), so
+    the per-key window runs over bounded groups.
+    """
+    valid = lookup.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) < F.col(end))).select(
+        F.col(key).alias("_sk"), F.col(start).alias("_ss"), F.col(end).alias("_se"), F.col(value).alias("_sv")
+    )
+    bounds = valid.select("_sk", F.col("_ss").alias("_b")).unionByName(valid.select("_sk", F.col("_se").alias("_b")))
+    bounds = bounds.distinct()
+    nxt = Window.partitionBy("_sk").orderBy("_b")
+    segs = bounds.withColumn("_b_end", F.lead("_b").over(nxt)).where(F.col("_b_end").isNotNull())
+    covered = segs.join(
+        valid.withColumnRenamed("_sk", "_vk"),
+        (F.col("_sk") == F.col("_vk")) & (F.col("_ss") <= F.col("_b")) & (F.col("_b_end") <= F.col("_se")),
+        "inner",
+    )
+    aggs = [F.min("_sv").alias(out)]
+    if count_out:
+        aggs.append(F.count(F.lit(1)).alias(count_out))
+    return covered.groupBy("_sk", "_b", "_b_end").agg(*aggs).select(
+        F.col("_sk").alias("_seg_key"), F.col("_b").alias("_seg_start"), F.col("_b_end").alias("_seg_end"),
+        out, *([count_out] if count_out else []),
+    )
+
+
 def lookup_effective(
     df: DataFrame,
     left_key: Column,
@@ -115,25 +147,18 @@ def lookup_effective(
     count_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the smallest ``value`` of lookup rows with the same key that
-    are valid at ``at`` (``start <= at < end``; a NULL bound matches nothing).
-
-    The interval join runs on the distinct ``(key, at)`` pairs of ``df`` only
-    and keeps an equi key, so Spark plans a hash join with a range residual;
-    the per-pair result is joined back without fan-out.
+    are valid at ``at`` (``start <= at < end``; a NULL bound matches nothing),
+    and optionally ``count_out``, the number of such rows (NULL when none).
+
+    The lookup is first cut into disjoint segments per key, so the join to
+    ``df`` (an equi key with a range residual) matches at most one segment per
+    row: no fan-out, no aggregation over ``df`` and no second pass over it.
+    Segments are bounded by the lookup's size, so a reference lookup is
+    broadcast and ``df`` is not shuffled.
     """
-    keys = df.select(left_key.alias("_ek"), F.col(at).alias("_eat")).where(F.col("_ek").isNotNull()).distinct()
-    lk = lookup.select(
-        F.col(right_key).alias("_lk"), F.col(start).alias("_ls"), F.col(end).alias("_le"), F.col(value).alias("_lv")
-    )
-    matches = keys.join(
-        lk, (F.col("_ek") == F.col("_lk")) & (F.col("_ls") <= F.col("_eat")) & (F.col("_eat") < F.col("_le")), "inner"
-    )
-    aggs = [F.min("_lv").alias(out)]
-    if count_out:
-        aggs.append(F.count(F.lit(1)).alias(count_out))
-    best = matches.groupBy("_ek", "_eat").agg(*aggs)
-    joined = df.join(best, (left_key == F.col("_ek")) & (F.col(at) == F.col("_eat")), "left")
-    return joined.drop("_ek", "_eat")
+    segs = effective_segments(lookup, right_key, start, end, value, out, count_out)
+    cond = (left_key == F.col("_seg_key")) & (F.col("_seg_start") <= F.col(at)) & (F.col(at) < F.col("_seg_end"))
+    return df.join(segs, cond, "left").drop("_seg_key", "_seg_start", "_seg_end")
 
 
 def match_wildcard(

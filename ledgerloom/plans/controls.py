@@ -117,16 +117,16 @@ def reset_extract_log(spark: SparkSession, data_dir: str, source: str = DEFAULT_
 def identity_rate_rows(fx_rate: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
     """New identity rows for the currencies that lack one; ids continue after the highest id."""
     spark = fx_rate.sparkSession
-    have = {
-        r["c"]
-        for r in fx_rate.where(trimmed("from_currency_code") == trimmed("to_currency_code"))
-        .where(trimmed("from_currency_code").isin(list(params.identity_currencies)))
-        .select(trimmed("from_currency_code").alias("c"))
-        .distinct()
-        .collect()
-    }
+    identity = (trimmed("from_currency_code") == trimmed("to_currency_code")) & trimmed("from_currency_code").isin(
+        list(params.identity_currencies)
+    )
+    row = fx_rate.agg(
+        F.max("fx_rate_id").alias("top"),
+        F.collect_set(F.when(identity, trimmed("from_currency_code"))).alias("have"),
+    ).first()
+    have = set(row["have"] or [])
     missing = [c for c in params.identity_currencies if c not in have]
-    top = fx_rate.agg(F.max("fx_rate_id").alias("m")).first()["m"] or 0
+    top = row["top"] or 0
     ts = params.run_ts
     rows = [
         (top + i + 1, c, c, SENTINEL_DATE, params.rate_producer, "0", ts, params.run_user, ts, params.run_user, ts)

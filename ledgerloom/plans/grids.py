@@ -81,9 +81,11 @@ def combined_grids(grids: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def write_grids(grids: dict[str, DataFrame], run_dir: str) -> dict[str, DataFrame]:
-    """Write each grid as its own table under ``run_dir``; return the written tables."""
-    return {g: write_snapshot(df, f"{run_dir}/grid={g}") for g, df in grids.items()}
+def write_grids(grids: dict[str, DataFrame], run_dir: str) -> DataFrame:
+    """Write the grids in one job, each as its own table ``run_dir/grid_nm=<grid>``
+    (a partition of the combined layout); return the written rows."""
+    written = write_snapshot(combined_grids(grids), run_dir, partition_by=["grid_nm"])
+    return written.select(*ALL_GRID_COLUMNS)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -130,8 +132,7 @@ def expand_risk_ccy_channel_grid(spark: SparkSession, data_dir: str, system: str
 def build_sales_grids(spark: SparkSession, data_dir: str, system: str = "MAIN") -> DataFrame:
     """Write the six grids of ``system`` as separate tables and return their union."""
     rules, product = _inputs(spark, data_dir)
-    written = write_grids(build_grids(rules, product, system), new_run_dir(spark, "sales_grids"))
-    return combined_grids(written)
+    return write_grids(build_grids(rules, product, system), new_run_dir(spark, "sales_grids"))
 
 
 def grid_rule_conflicts(spark: SparkSession, data_dir: str, system: str = "MAIN") -> DataFrame:

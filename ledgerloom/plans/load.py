@@ -39,7 +39,7 @@ from ledgerloom.plans.batch import (
     processed,
     shape,
 )
-from ledgerloom.plans.grids import build_grids, combined_grids, write_grids
+from ledgerloom.plans.grids import build_grids, write_grids
 from ledgerloom.plans.history import rolled_back
 from ledgerloom.plans.params import DEFAULT_PARAMS, LoadParams
 from ledgerloom.sources.snapshots import SnapshotWriteError, new_run_dir, publish_run, stage_table, write_snapshot
@@ -112,9 +112,9 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
         tables["fx_rate"] = f"{run_dir}/fx_rate"
         controls.ensure_rates(fx_rate, tables["fx_rate"], params)
         steps.append(("ensure_identity_rates", True, 0))
-        grids = write_grids(build_grids(read_table(spark, data_dir, "grid_rule"), product, params.system),
-                            f"{run_dir}/grids")
-        tables.update({f"grid_{g}": f"{run_dir}/grids/grid={g}" for g in grids})
+        grids = build_grids(read_table(spark, data_dir, "grid_rule"), product, params.system)
+        write_grids(grids, f"{run_dir}/grids")
+        tables.update({f"grid_{g}": f"{run_dir}/grids/grid_nm={g}" for g in grids})
         steps.append(("build_grids", True, 0))
         tables["output"] = f"{run_dir}/output"
         output = write_snapshot(shape(processed(batch, BatchInputs(spark, data_dir), params), params), tables["output"])

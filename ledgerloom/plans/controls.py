@@ -95,7 +95,7 @@ def reset_log_slice(log_path: str, extract_id: int, spark: SparkSession) -> Data
         "type int, code int, message string, extract_id bigint",
     )
     (
-        placeholder.write.mode("overwrite")
+        placeholder.coalesce(1).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_id")
         .parquet(log_path)

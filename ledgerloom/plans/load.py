@@ -21,6 +21,7 @@ is Spark jobs over the snapshots.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,7 @@ class LoadResult:
     output: DataFrame
     tables: dict[str, str] = field(default_factory=dict)
     steps: list[tuple[str, bool, int]] = field(default_factory=list)
+    seconds: dict[str, float] = field(default_factory=dict)
 
 
 def _empty_output(spark: SparkSession) -> DataFrame:
@@ -73,58 +75,66 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
     run_dir = new_run_dir(spark, f"load_{params.provider.lower()}")
     steps: list[tuple[str, bool, int]] = []
     tables: dict[str, str] = {}
+    seconds: dict[str, float] = {}
+    clock = [time.perf_counter()]
+
+    def mark(step: str) -> None:
+        now = time.perf_counter()
+        seconds[step] = round(now - clock[0], 3)
+        clock[0] = now
+        steps.append((step, True, 0))
 
     def stop(step: str, code: int) -> LoadResult:
         steps.append((step, False, code))
-        return LoadResult(False, code, step, run_dir, _empty_output(spark), tables, steps)
+        return LoadResult(False, code, step, run_dir, _empty_output(spark), tables, steps, seconds)
 
     control = read_table(spark, data_dir, "etl_control")
     ready = extract_ready_gate(control, params.control_source).first()
     if ready is None or not ready["passed"]:
         return stop("extract_ready", 0 if ready is None else ready["code"])
-    steps.append(("extract_ready", True, 0))
+    mark("extract_ready")
 
     tables["batch"] = f"{run_dir}/batch"
     batch = stage_table(stage_landing(spark, data_dir, params.provider), "landing_batch", tables["batch"])
-    steps.append(("stage_batch", True, 0))
+    mark("stage_batch")
 
     if not gate_row_count(batch, "batch_not_empty", controls.CODE_EMPTY_BATCH).first()["passed"]:
         return stop("batch_not_empty", controls.CODE_EMPTY_BATCH)
-    steps.append(("batch_not_empty", True, 0))
+    mark("batch_not_empty")
 
     product = read_table(spark, data_dir, "product")
     fx_rate = read_table(spark, data_dir, "fx_rate")
     members = required_members_gate(controls.member_specs(product, fx_rate, None)).where(~F.col("passed")).first()
     if members is not None:
         return stop("required_members", members["code"])
-    steps.append(("required_members", True, 0))
+    mark("required_members")
 
     tables["extract_log"] = f"{run_dir}/extract_log"
     write_snapshot(controls.log_stand_in(control), tables["extract_log"], partition_by=["extract_id"])
     controls.reset_log_slice(tables["extract_log"], ready["extract_id"], spark)
-    steps.append(("reset_extract_log", True, 0))
+    mark("reset_extract_log")
 
     try:
         tables["trade_history"] = f"{run_dir}/trade_history"
         write_snapshot(rolled_back(read_table(spark, data_dir, "trade_history"), batch, params),
                        tables["trade_history"], code=controls.CODE_HISTORY_WRITE)
-        steps.append(("rollback_history", True, 0))
+        mark("rollback_history")
         tables["fx_rate"] = f"{run_dir}/fx_rate"
         controls.ensure_rates(fx_rate, tables["fx_rate"], params)
-        steps.append(("ensure_identity_rates", True, 0))
+        mark("ensure_identity_rates")
         grids = build_grids(read_table(spark, data_dir, "grid_rule"), product, params.system)
         write_grids(grids, f"{run_dir}/grids")
         tables.update({f"grid_{g}": f"{run_dir}/grids/grid_nm={g}" for g in grids})
-        steps.append(("build_grids", True, 0))
+        mark("build_grids")
         tables["output"] = f"{run_dir}/output"
         output = write_snapshot(shape(processed(batch, BatchInputs(spark, data_dir), params), params), tables["output"])
-        steps.append(("shape_output", True, 0))
+        mark("shape_output")
     except SnapshotWriteError as err:
         return stop(steps[-1][0] if steps else "write", err.code)
 
     publish_run(spark, run_dir, tables)
-    steps.append(("publish", True, 0))
-    return LoadResult(True, 0, "publish", run_dir, output.select(*OUTPUT_COLUMNS), tables, steps)
+    mark("publish")
+    return LoadResult(True, 0, "publish", run_dir, output.select(*OUTPUT_COLUMNS), tables, steps, seconds)
 
 
 def load_trade_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,9 @@ def write_snapshot(
     ``code`` so the caller can end the run with the load's code for that step.
     """
     try:
+        if partition_by:
+            # cluster rows by partition value so each folder gets few, large files
+            df = df.repartition(*partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

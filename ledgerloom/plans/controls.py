@@ -107,7 +107,7 @@ def reset_extract_log(spark: SparkSession, data_dir: str, source: str = DEFAULT_
     """The run log after resetting the slice of the source's latest extract."""
     control = read_table(spark, data_dir, "etl_control")
     log_path = new_run_dir(spark, "extract_log") + "/log"
-    write_snapshot(log_stand_in(control), log_path, partition_by=["extract_id"])
+    write_snapshot(log_stand_in(control), log_path, partition_by=["extract_id"], cluster=True)
     extract = latest_extract(control, source)
     if extract is None:
         return spark.read.parquet(log_path).select("extract_id", "type", "code", "message")

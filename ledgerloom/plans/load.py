@@ -110,7 +110,7 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
     mark("required_members")
 
     tables["extract_log"] = f"{run_dir}/extract_log"
-    write_snapshot(controls.log_stand_in(control), tables["extract_log"], partition_by=["extract_id"])
+    write_snapshot(controls.log_stand_in(control), tables["extract_log"], partition_by=["extract_id"], cluster=True)
     controls.reset_log_slice(tables["extract_log"], ready["extract_id"], spark)
     mark("reset_extract_log")
 

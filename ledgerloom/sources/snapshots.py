@@ -54,15 +54,18 @@ def write_snapshot(
     path: str,
     partition_by: list[str] | None = None,
     code: int = -1,
+    cluster: bool = False,
 ) -> DataFrame:
     """Write ``df`` to a new directory and return a frame reading it back.
 
     The path must not exist; a failure raises :class:`SnapshotWriteError` with
     ``code`` so the caller can end the run with the load's code for that step.
+    ``cluster`` first gathers each partition value's rows into one task (one
+    file per folder); use it only for small tables, since a dominant value
+    would otherwise land in a single task.
     """
     try:
-        if partition_by:
-            # cluster rows by partition value so each folder gets few, large files
+        if partition_by and cluster:
             df = df.repartition(*partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:

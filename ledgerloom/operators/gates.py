@@ -123,12 +123,23 @@ def gate_required_members(specs: Sequence[MemberSpec]) -> DataFrame:
 def step_metrics(steps: Sequence[tuple[str, DataFrame, Column]]) -> DataFrame:
     """(step, rows_affected): rows of each frame meeting its change condition.
 
-    Each count is one aggregation over that step's frame; all steps appear,
-    with 0 when nothing qualifies.
+    Steps over the same frame are counted in one aggregation, so each frame is
+    computed once; all steps appear, with 0 when nothing qualifies.
     """
-    rows = None
+    groups: list[tuple[DataFrame, list[tuple[str, Column]]]] = []
     for name, df, changed in steps:
-        one = df.agg(F.count_if(F.coalesce(changed, F.lit(False))).cast("bigint").alias("rows_affected"))
-        one = one.select(F.lit(name).alias("step"), "rows_affected")
+        for frame, members in groups:
+            if frame is df:
+                members.append((name, changed))
+                break
+        else:
+            groups.append((df, [(name, changed)]))
+    rows = None
+    for df, members in groups:
+        counts = df.agg(*[F.count_if(F.coalesce(c, F.lit(False))).cast("bigint").alias(f"_s{i}")
+                          for i, (_, c) in enumerate(members)])
+        pairs = F.array(*[F.struct(F.lit(n).alias("step"), F.col(f"_s{i}").alias("rows_affected"))
+                          for i, (n, _) in enumerate(members)])
+        one = counts.select(F.inline(pairs))
         rows = one if rows is None else rows.unionByName(one)
     return rows

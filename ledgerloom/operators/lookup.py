@@ -19,6 +19,23 @@ from pyspark.sql import functions as F
 from ledgerloom.operators.relational import update_where
 
 
+#: Largest lookup (in rows) that :func:`bounded_broadcast` will broadcast.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``lookup`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The size is checked by counting at most ``max_rows + 1`` rows, so the
+    check is cheap whatever the size; a larger lookup is returned unhinted and
+    Spark plans a shuffled join for it.  Use it for lookups derived from
+    reference data, whose size the planner cannot estimate after windows and
+    aggregations.
+    """
+    n = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if n <= max_rows else lookup
+
+
 def _marker(name: str) -> str:
     return f"_hit_{name}"
 
@@ -156,7 +173,7 @@ def lookup_effective(
     Segments are bounded by the lookup's size, so a reference lookup is
     broadcast and ``df`` is not shuffled.
     """
-    segs = effective_segments(lookup, right_key, start, end, value, out, count_out)
+    segs = bounded_broadcast(effective_segments(lookup, right_key, start, end, value, out, count_out))
     cond = (left_key == F.col("_seg_key")) & (F.col("_seg_start") <= F.col(at)) & (F.col(at) < F.col("_seg_end"))
     return df.join(segs, cond, "left").drop("_seg_key", "_seg_start", "_seg_end")
 

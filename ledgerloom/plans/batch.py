@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq, code_in, code_ne_or_null, trimmed
 from ledgerloom.operators.ids import assign_ids
-from ledgerloom.operators.lookup import flag_membership, lookup_effective
+from ledgerloom.operators.lookup import bounded_broadcast, flag_membership, lookup_effective
 from ledgerloom.operators.relational import latest_per_key
 from ledgerloom.plans.channels import channel_lookups, classify
 from ledgerloom.plans.org import scope_books
@@ -176,7 +176,7 @@ def label(batch: DataFrame, product: DataFrame, params: LoadParams = DEFAULT_PAR
     """Add ``grid_info``: the first pricing-rule arm the row meets, else NULL."""
     hy_root, c_root = product_roots(product)
     roots = product.select(F.col("rss_product_id").alias("_lp"), F.col("rss_product_lvl1_id").alias("_l1")).distinct()
-    j = batch.join(roots, F.col("rss_product_id") == F.col("_lp"), "left")
+    j = batch.join(bounded_broadcast(roots), F.col("rss_product_id") == F.col("_lp"), "left")
     in_hy = F.coalesce(F.col("_l1") == F.lit(hy_root), F.lit(False))
     in_c = F.coalesce(F.col("_l1") == F.lit(c_root), F.lit(False))
     risk_ok = F.coalesce(code_in("src_risk_cd", ["A", "AE", "SA"]), F.lit(False))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq, code_in, trimmed
+from ledgerloom.operators.lookup import bounded_broadcast
 from ledgerloom.plans.params import DEFAULT_PARAMS
 from ledgerloom.sources.tables import read_table
 
@@ -64,7 +65,7 @@ def classify(batch: DataFrame, lookups: DataFrame, channel: str = "src_e_trade_i
         F.collect_set(F.when(cat == "V", f)).alias("_v_flags"),
         F.bool_or((cat == "V") & F.col("processed_trade").isNull()).alias("_v_any"),
     )
-    joined = batch.join(per_channel, trimmed(channel) == F.col("_ck"), "left")
+    joined = batch.join(bounded_broadcast(per_channel), trimmed(channel) == F.col("_ck"), "left")
     row_flag = trimmed(flag)
     is_e = F.coalesce(F.array_contains("_e_flags", row_flag), F.lit(False))
     is_v = F.coalesce(F.col("_v_any"), F.lit(False)) | F.coalesce(F.array_contains("_v_flags", row_flag), F.lit(False))

@@ -22,10 +22,25 @@ from ledgerloom.sources.tables import read_table
 _DAY_HOURS = 24.0
 
 
+def row_fingerprint(df: DataFrame) -> list:
+    """Two independent 64-bit hashes over every column (a 128-bit row
+    fingerprint; NULLs hash equal to NULLs)."""
+    cols = [F.col(c) for c in df.columns]
+    return [F.xxhash64(F.lit("a"), *cols).alias("_fp1"), F.xxhash64(F.lit("b"), *cols).alias("_fp2")]
+
+
 def landing_duplicate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade versions delivered more than once, exact copies or conflicting."""
+    """Trade versions delivered more than once, exact copies or conflicting.
+
+    Distinct rows are counted by a 128-bit fingerprint of all 32 columns, so
+    only narrow keys are aggregated and shuffled, never the long free-text
+    columns.  Two different rows of the same trade version would have to
+    collide in both hashes to be counted as one.
+    """
     lake = read_table(spark, data_dir, "lake_landing")
-    per_row = lake.groupBy(*lake.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = lake.select("rss_trade_sk", "src_last_update_dt", *row_fingerprint(lake)).groupBy(
+        "rss_trade_sk", "src_last_update_dt", "_fp1", "_fp2"
+    ).agg(F.count(F.lit(1)).alias("_copies"))
     per_version = per_row.groupBy("rss_trade_sk", "src_last_update_dt").agg(
         F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
     )

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.sources.snapshots import ensure_checkpoint_dir
+from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
 
 
 def assign_ids(
@@ -33,17 +33,14 @@ def assign_ids(
     lets the range partitioner split a heavily repeated key over several tasks.
     Without ``order`` the numbering follows the data's partitions.
 
-    The numbered positions are checkpointed to the shared checkpoint folder
-    before the offsets are computed, so both passes see the same partitions
-    even if a task is retried.
+    The numbered positions are written as a Parquet snapshot in the shared
+    work folder before the offsets are computed, so both passes read the same
+    rows even if a task is retried or an executor is lost.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     src = df.orderBy(*order, F.rand(seed)) if order else df
-    pos = (
-        src.withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    numbered = src.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    pos = write_snapshot(numbered, new_run_dir(spark, "dense_ids") + "/positions")
     counts = pos.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -21,17 +21,40 @@ from ledgerloom.operators.relational import update_where
 
 #: Largest lookup (in rows) that :func:`bounded_broadcast` will broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
+#: Planner size estimate (bytes) under which a lookup is broadcast without counting.
+BROADCAST_MAX_ESTIMATE = 8 * 1024 * 1024
 
 
-def bounded_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``lookup`` with a broadcast hint when it has at most ``max_rows`` rows.
+def _estimated_bytes(df: DataFrame) -> int | None:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # the estimate is an optimisation only
+        return None
 
-    The size is checked by counting at most ``max_rows + 1`` rows, so the
-    check is cheap whatever the size; a larger lookup is returned unhinted and
-    Spark plans a shuffled join for it.  Use it for lookups derived from
-    reference data, whose size the planner cannot estimate after windows and
-    aggregations.
+
+def bounded_broadcast(
+    lookup: DataFrame,
+    max_rows: int = BROADCAST_MAX_ROWS,
+    bound_by: DataFrame | None = None,
+    rows_per_source_row: int = 1,
+) -> DataFrame:
+    """``lookup`` with a broadcast hint when its size is proven small.
+
+    The proof is, in order: the optimizer's size estimate (without column
+    statistics an upper bound, so a small estimate settles it at no cost);
+    else, when ``bound_by`` is the table the lookup is derived from and each of
+    its rows yields at most ``rows_per_source_row`` lookup rows, a count of that
+    table (a single scan stage, cheaper than computing the lookup); else a
+    count of at most ``max_rows + 1`` lookup rows.  A lookup that may be larger
+    is returned unhinted and Spark plans a shuffled join for it.
     """
+    est = _estimated_bytes(lookup)
+    if est is not None and est <= BROADCAST_MAX_ESTIMATE:
+        return F.broadcast(lookup)
+    if bound_by is not None:
+        limit = max_rows // max(rows_per_source_row, 1)
+        if bound_by.limit(limit + 1).count() <= limit:
+            return F.broadcast(lookup)
     n = lookup.limit(max_rows + 1).count()
     return F.broadcast(lookup) if n <= max_rows else lookup
 
@@ -173,7 +196,9 @@ def lookup_effective(
     Segments are bounded by the lookup's size, so a reference lookup is
     broadcast and ``df`` is not shuffled.
     """
-    segs = bounded_broadcast(effective_segments(lookup, right_key, start, end, value, out, count_out))
+    # each lookup row opens at most two segments
+    segs = bounded_broadcast(effective_segments(lookup, right_key, start, end, value, out, count_out),
+                             bound_by=lookup, rows_per_source_row=2)
     cond = (left_key == F.col("_seg_key")) & (F.col("_seg_start") <= F.col(at)) & (F.col(at) < F.col("_seg_end"))
     return df.join(segs, cond, "left").drop("_seg_key", "_seg_start", "_seg_end")
 

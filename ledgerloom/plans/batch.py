@@ -135,7 +135,8 @@ def map_products_frame(
         .agg(F.min(F.struct(F.col("_xp").alias("p"), F.col("note").alias("n"))).alias("_nb"))
     )
     # one row per trade with a mapped latest note: broadcast when its size allows, else a shuffle join on the trade
-    with_note = flagged.join(bounded_broadcast(note_best), trimmed("src_trade_id") == F.col("_nt"), "left")
+    with_note = flagged.join(bounded_broadcast(note_best, bound_by=exceptions), trimmed("src_trade_id") == F.col("_nt"),
+                             "left")
 
     dated = dated_xref(xref, params.system).select(
         trimmed("src_sys_product_id").alias("_dk"), "start_dt", "end_dt", "rss_product_id"

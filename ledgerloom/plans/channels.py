@@ -65,7 +65,8 @@ def classify(batch: DataFrame, lookups: DataFrame, channel: str = "src_e_trade_i
         F.collect_set(F.when(cat == "V", f)).alias("_v_flags"),
         F.bool_or((cat == "V") & F.col("processed_trade").isNull()).alias("_v_any"),
     )
-    joined = batch.join(bounded_broadcast(per_channel), trimmed(channel) == F.col("_ck"), "left")
+    # one row per channel of the lookups, which hold at most three rows per channel table row plus the fallback
+    joined = batch.join(bounded_broadcast(per_channel, bound_by=lookups), trimmed(channel) == F.col("_ck"), "left")
     row_flag = trimmed(flag)
     is_e = F.coalesce(F.array_contains("_e_flags", row_flag), F.lit(False))
     is_v = F.coalesce(F.col("_v_any"), F.lit(False)) | F.coalesce(F.array_contains("_v_flags", row_flag), F.lit(False))

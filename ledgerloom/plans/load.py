@@ -24,7 +24,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq
@@ -59,6 +59,7 @@ class LoadResult:
     tables: dict[str, str] = field(default_factory=dict)
     steps: list[tuple[str, bool, int]] = field(default_factory=list)
     seconds: dict[str, float] = field(default_factory=dict)
+    metrics: dict[str, int] = field(default_factory=dict)
 
 
 def _empty_output(spark: SparkSession) -> DataFrame:
@@ -127,14 +128,30 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
         tables.update({f"grid_{g}": f"{run_dir}/grids/grid_nm={g}" for g in grids})
         mark("build_grids")
         tables["output"] = f"{run_dir}/output"
-        output = write_snapshot(shape(processed(batch, BatchInputs(spark, data_dir), params), params), tables["output"])
+        observation = Observation("mapping_rules")
+        observed = processed(batch, BatchInputs(spark, data_dir), params).observe(observation, *mapping_counts())
+        output = write_snapshot(shape(observed, params), tables["output"])
+        metrics = {k: int(v) for k, v in observation.get.items()}
         mark("shape_output")
     except SnapshotWriteError as err:
         return stop(steps[-1][0] if steps else "write", err.code)
 
     publish_run(spark, run_dir, tables)
     mark("publish")
-    return LoadResult(True, 0, "publish", run_dir, output.select(*OUTPUT_COLUMNS), tables, steps, seconds)
+    return LoadResult(True, 0, "publish", run_dir, output.select(*OUTPUT_COLUMNS), tables, steps, seconds, metrics)
+
+
+def mapping_counts() -> list:
+    """Rows meeting each product-mapping rule as it runs (each among rows still
+    without a mapping type), as aggregate expressions for ``observe``."""
+    not_bdr = ~F.col("_m_bdr")
+    untyped = not_bdr & ~F.col("_m_note")
+    return [
+        F.count_if(F.col("_m_bdr")).alias("map_bdr"),
+        F.count_if(not_bdr & F.col("_m_note")).alias("map_note"),
+        F.count_if(untyped & F.col("_m_plain")).alias("map_plain_xref"),
+        F.count_if(untyped & F.col("_m_dated")).alias("map_dated_xref"),
+    ]
 
 
 def load_trade_batch(spark: SparkSession, data_dir: str) -> DataFrame:

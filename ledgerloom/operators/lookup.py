@@ -40,19 +40,26 @@ def bounded_broadcast(
 ) -> DataFrame:
     """``lookup`` with a broadcast hint when its size is proven small.
 
-    The proof is, in order: the optimizer's size estimate (without column
-    statistics an upper bound, so a small estimate settles it at no cost);
-    else, when ``bound_by`` is the table the lookup is derived from and each of
-    its rows yields at most ``rows_per_source_row`` lookup rows, a count of that
-    table (a single scan stage, cheaper than computing the lookup); else a
-    count of at most ``max_rows + 1`` lookup rows.  A lookup that may be larger
-    is returned unhinted and Spark plans a shuffled join for it.
+    The proof is, in order: the optimizer's size estimate of the lookup (the
+    check Spark's own broadcast rule uses; without column statistics an upper
+    bound, since filters and aggregations never grow it); else, when
+    ``bound_by`` is the table the lookup is derived from and each of its rows
+    yields at most ``rows_per_source_row`` lookup rows, that table's estimate
+    times the factor (joins of derived frames inflate the lookup's own
+    estimate, the source's stays exact), then a count of that table (one scan
+    stage, cheaper than computing the lookup); else a count of at most
+    ``max_rows + 1`` lookup rows.  A lookup that may be larger is returned
+    unhinted and Spark plans a shuffled join for it.
     """
     est = _estimated_bytes(lookup)
     if est is not None and est <= BROADCAST_MAX_ESTIMATE:
         return F.broadcast(lookup)
     if bound_by is not None:
-        limit = max_rows // max(rows_per_source_row, 1)
+        factor = max(rows_per_source_row, 1)
+        src_est = _estimated_bytes(bound_by)
+        if src_est is not None and src_est * factor <= BROADCAST_MAX_ESTIMATE:
+            return F.broadcast(lookup)
+        limit = max_rows // factor
         if bound_by.limit(limit + 1).count() <= limit:
             return F.broadcast(lookup)
     n = lookup.limit(max_rows + 1).count()

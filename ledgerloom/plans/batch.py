@@ -254,7 +254,7 @@ def processed(batch: DataFrame, inputs: BatchInputs, params: LoadParams = DEFAUL
     if stage == "map":
         return df
     lookups = channel_lookups(inputs.echannel, params.system, params.excluded_channels, params.fallback_voice_channel)
-    df = classify(df, lookups)
+    df = classify(df, lookups, channel_table=inputs.echannel)
     if stage == "classify":
         return df
     return label(df, inputs.product, params)

@@ -56,17 +56,24 @@ def channel_lookups(
 
 
 def classify(batch: DataFrame, lookups: DataFrame, channel: str = "src_e_trade_ind",
-             flag: str = "is_processed_trade", out: str = "trade_ind_category") -> DataFrame:
+             flag: str = "is_processed_trade", out: str = "trade_ind_category",
+             channel_table: DataFrame | None = None) -> DataFrame:
     """Set ``out`` to 'E' when an electronic row has the channel and flag, else
-    'V' when a voice row has the channel and a NULL or equal flag, else ' '."""
+    'V' when a voice row has the channel and a NULL or equal flag, else ' '.
+
+    ``channel_table`` is the table the lookups were built from; it bounds their
+    size (each of its rows yields at most three lookup rows, plus the fallback)."""
     cat, f = F.col("category"), trimmed("processed_trade")
     per_channel = lookups.groupBy(trimmed("src_e_trade_ind").alias("_ck")).agg(
         F.collect_set(F.when(cat == "E", f)).alias("_e_flags"),
         F.collect_set(F.when(cat == "V", f)).alias("_v_flags"),
         F.bool_or((cat == "V") & F.col("processed_trade").isNull()).alias("_v_any"),
     )
-    # one row per channel of the lookups, which hold at most three rows per channel table row plus the fallback
-    joined = batch.join(bounded_broadcast(per_channel, bound_by=lookups), trimmed(channel) == F.col("_ck"), "left")
+    if channel_table is not None:
+        small = bounded_broadcast(per_channel, bound_by=channel_table, rows_per_source_row=4)
+    else:
+        small = bounded_broadcast(per_channel, bound_by=lookups)
+    joined = batch.join(small, trimmed(channel) == F.col("_ck"), "left")
     row_flag = trimmed(flag)
     is_e = F.coalesce(F.array_contains("_e_flags", row_flag), F.lit(False))
     is_v = F.coalesce(F.col("_v_any"), F.lit(False)) | F.coalesce(F.array_contains("_v_flags", row_flag), F.lit(False))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq, trimmed
+from ledgerloom.functions.scalars import audit_columns
 from ledgerloom.operators.gates import MemberSpec, gate_extract_ready as _extract_ready
 from ledgerloom.operators.gates import gate_required_members as _required_members
 from ledgerloom.operators.gates import gate_row_count
@@ -127,16 +128,17 @@ def identity_rate_rows(fx_rate: DataFrame, params: LoadParams = DEFAULT_PARAMS)
     have = set(row["have"] or [])
     missing = [c for c in params.identity_currencies if c not in have]
     top = row["top"] or 0
-    ts = params.run_ts
-    rows = [
-        (top + i + 1, c, c, SENTINEL_DATE, params.rate_producer, "0", ts, params.run_user, ts, params.run_user, ts)
-        for i, c in enumerate(missing)
-    ]
-    schema = ("fx_rate_id bigint, from_currency_code string, to_currency_code string, fx_rate_date date, "
-              "producer_last_update_id string, error_cd string, src_last_update_dt timestamp_ntz, "
-              "stg_created_by_uid string, stg_creation_dt timestamp_ntz, stg_last_update_uid string, "
-              "stg_last_update_dt timestamp_ntz")
-    new = spark.createDataFrame(rows, schema).withColumn("fx_rate", F.lit(1).cast("decimal(20,6)"))
+    rows = [(top + i + 1, c) for i, c in enumerate(missing)]
+    new = spark.createDataFrame(rows, "fx_rate_id bigint, from_currency_code string").withColumns(
+        {
+            "to_currency_code": F.col("from_currency_code"),
+            "fx_rate": F.lit(1).cast("decimal(20,6)"),
+            "fx_rate_date": F.lit(SENTINEL_DATE),
+            "producer_last_update_id": F.lit(params.rate_producer),
+            "error_cd": F.lit("0"),
+            **audit_columns(params.run_ts, params.run_user),
+        }
+    )
     return new.select(*fx_rate.columns)
 
 

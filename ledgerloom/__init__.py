@@ -1,6 +1,6 @@
 """ledgerloom: a PySpark library for daily trade-warehouse loads.
 
-The package turns the set-based steps of a stored-procedure warehouse load into
+The package expresses the set-based steps of a warehouse load as
 DataFrame-in, DataFrame-out functions that Catalyst plans and Spark executes:
 
 * ``sources``   reading tables, conforming landing schemas, writing snapshots;

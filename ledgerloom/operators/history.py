@@ -2,10 +2,10 @@
 
 A reloaded batch restates trade versions.  Every history version that starts
 at or after the earliest restated version time of its trade is removed, so the
-batch can be inserted again without overlap.  The reference does this as two
-deletes (equal start, later start) in a million-row loop; here it is one anti
-join against the per-trade floor, which is a partial aggregation and therefore
-skew-proof on the batch side.
+batch can be inserted again without overlap.  Rather than two deletes (equal
+start, later start), each a pass over history, it is one anti join against
+the per-trade floor, which is a partial aggregation and therefore skew-proof
+on the batch side.
 """
 
 from __future__ import annotations

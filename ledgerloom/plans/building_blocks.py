@@ -321,7 +321,7 @@ LANDING_TRADES_SQL = "SELECT src_system_cd, rss_trade_sk FROM lake_landing UNION
 FN_NULL_DEFAULTS_SQL = """SELECT rss_trade_sk, coalesce(src_trade_qty, 0)::DECIMAL(20,6) AS src_trade_qty,
   coalesce(src_instrument_ccy, src_ccy_cd, '') AS src_ccy_cd FROM lake_landing"""
 # Spark upper-cases with Java's full case mapping (sharp s becomes 'SS'); DuckDB
-# maps it to the capital sharp s, so the reference spells that one mapping out.
+# maps it to the capital sharp s, so the SQL check spells that one mapping out.
 FN_STRINGS_SQL = """SELECT rss_trade_sk, src_system_cd || '|' || src_book_id AS book_key, rtrim(src_book_id) AS book_trimmed,
   replace(upper(src_comment), chr(7838), 'SS') AS comment_upper FROM lake_landing"""
 FN_CASTS_SQL = """SELECT rss_trade_sk, substr(src_comment, 1, 20) AS comment_20, src_num_dealers::INTEGER AS num_dealers,

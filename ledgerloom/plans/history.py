@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq
 from ledgerloom.operators.history import restated_versions, rollback_history
+from ledgerloom.operators.intervals import overlapping_pairs
 from ledgerloom.plans.batch import clean_rows, counted_rows
 from ledgerloom.plans.params import DEFAULT_PARAMS, LoadParams
 from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
@@ -63,8 +64,9 @@ def history_current_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of versions of a trade whose validity intervals overlap.
 
-    The self join is keyed by (system, trade), so only versions of the same
-    trade are compared; the range condition is evaluated inside each key group.
+    Output-sensitive: versions are positioned by start within their trade and
+    each version's overlapping successors are found by binary search, so a
+    trade with very many versions is never compared pair by pair.
     """
     h = (
         read_table(spark, data_dir, "trade_history")
@@ -72,18 +74,10 @@ def history_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("src_system_cd", "rss_trade_id", "start_dt", "end_dt")
         .distinct()
     )
-    a = h.select(*[F.col(c).alias(f"{c}_a") for c in h.columns])
-    b = h.select(*[F.col(c).alias(f"{c}_b") for c in h.columns])
-    cond = (
-        (F.col("src_system_cd_a") == F.col("src_system_cd_b"))
-        & (F.col("rss_trade_id_a") == F.col("rss_trade_id_b"))
-        & (F.col("start_dt_a") < F.col("start_dt_b"))
-        & (F.col("end_dt_a").isNull() | (F.col("end_dt_a") > F.col("start_dt_b")))
-    )
-    return a.join(b, cond, "inner").select(
-        F.col("src_system_cd_a").alias("src_system_cd"), F.col("rss_trade_id_a").alias("rss_trade_id"),
-        "start_dt_a", "end_dt_a", "start_dt_b", "end_dt_b",
-    ).distinct()
+    pairs = overlapping_pairs(h, ["src_system_cd", "rss_trade_id"], "start_dt", "end_dt")
+    return pairs.select("src_system_cd", "rss_trade_id", F.col("start_a").alias("start_dt_a"),
+                        F.col("end_a").alias("end_dt_a"), F.col("start_b").alias("start_dt_b"),
+                        F.col("end_b").alias("end_dt_b"))
 
 
 _COUNTED = """(SELECT * FROM lake_landing WHERE rtrim(error_cd) = '0' AND rtrim(src_system_cd) = 'MAIN'

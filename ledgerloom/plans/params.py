@@ -1,6 +1,6 @@
 """Parameters of the daily load, with the values of the standard run.
 
-Every literal of the original procedure (system code, book lists, cut-over
+Every literal the load depends on (system code, book lists, cut-over
 dates, codes) is a field here, so a run for another system or date is a
 different ``LoadParams``, not different code.
 """

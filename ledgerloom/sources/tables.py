@@ -119,7 +119,7 @@ def conform_schema(
     df: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Align ``df`` to ``schema`` by name: existing columns are cast to the
-    contract type, missing ones with a default are added as typed literals, and
+    target type, missing ones with a default are added as typed literals, and
     a missing column without a default raises :class:`MissingColumnError`."""
     defaults = dict(defaults or {})
     present = set(df.columns)

@@ -170,3 +170,23 @@ def test_mapping_priorities(spark):
     assert got[5] == (13, None, "BP")
     assert got[6] == (1, None, "BQ")
     assert got[7] == (1, None, None)
+
+
+def test_overlapping_pairs_matches_brute_force(spark):
+    import random
+
+    from ledgerloom.operators.intervals import overlapping_pairs
+
+    rnd = random.Random(5)
+    rows = set()
+    for _ in range(400):
+        k = rnd.choice([1, 1, 1, 1, 2, 3])  # key 1 dominates
+        s = rnd.randint(0, 60)
+        e = None if rnd.random() < 0.1 else s + rnd.randint(0, 15)
+        rows.add((k, s, e))
+    rows = sorted(rows, key=str)
+    df = spark.createDataFrame(rows, "k int, s int, e int")
+    got = sorted(map(tuple, overlapping_pairs(df, ["k"], "s", "e").collect()), key=str)
+    want = sorted(((a[0], a[1], a[2], b[1], b[2]) for a in rows for b in rows
+                   if a[0] == b[0] and a[1] < b[1] and (a[2] is None or a[2] > b[1])), key=str)
+    assert got == want

@@ -10,6 +10,8 @@ which adaptive execution spreads over tasks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,10 +84,16 @@ def combined_grids(grids: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_grids(grids: dict[str, DataFrame], run_dir: str) -> DataFrame:
-    """Write the grids in one job, each as its own table ``run_dir/grid_nm=<grid>``
-    (a partition of the combined layout); return the written rows."""
-    written = write_snapshot(combined_grids(grids), run_dir, partition_by=["grid_nm"])
-    return written.select(*ALL_GRID_COLUMNS)
+    """Write each grid as its own table ``run_dir/<grid>`` in its own column
+    layout and return the union of the written tables in the combined layout.
+
+    The six writes are independent Spark jobs, submitted together so the
+    cluster runs them side by side; any failure fails the whole step.
+    """
+    with ThreadPoolExecutor(max_workers=len(grids) or 1) as pool:
+        futures = {g: pool.submit(write_snapshot, df, f"{run_dir}/{g}") for g, df in grids.items()}
+        written = {g: f.result() for g, f in futures.items()}
+    return combined_grids(written)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ Steps, in order, each stopping the run with its code when it fails:
 5. run-log reset of the extract (its slice only);
 6. history rollback, written as a new snapshot (-30 on failure);
 7. identity FX rates, written as a new snapshot (-70 / -75);
-8. the six sales grids, each written as a table;
+8. the six sales grids, each written as its own table;
 9. the batch pipeline to the output layout, written as a snapshot.
 
 The run is published (a manifest listing every table) only after all writes
@@ -125,7 +125,7 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
         mark("ensure_identity_rates")
         grids = build_grids(read_table(spark, data_dir, "grid_rule"), product, params.system)
         write_grids(grids, f"{run_dir}/grids")
-        tables.update({f"grid_{g}": f"{run_dir}/grids/grid_nm={g}" for g in grids})
+        tables.update({f"grid_{g}": f"{run_dir}/grids/{g}" for g in grids})
         mark("build_grids")
         tables["output"] = f"{run_dir}/output"
         observation = Observation("mapping_rules")

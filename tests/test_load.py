@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerloom.plans import batch, controls, history, load
+from ledgerloom.plans import batch, controls, grids, history, load
 from ledgerloom.plans.params import LoadParams
 from ledgerloom.sources.tables import UnknownProviderError, MissingColumnError, conform_schema, LANDING_SCHEMA
 from tests.compare import assert_same_bag
@@ -18,6 +18,10 @@ def test_load_trade_batch_publishes_shape_output(spark, sf_dir, duck):
     ids = sorted(r.id for r in out.select("id").collect())
     assert ids == list(range(1, len(ids) + 1))
     assert_same_bag(out.drop("id"), duck, batch.SHAPE_OUTPUT_WITHOUT_ID_SQL)
+    for g in list(grids.INHERITED_GRIDS) + list(grids.EXPANDED_GRIDS):
+        table = spark.read.parquet(result.tables[f"grid_{g}"])
+        dims = grids.INHERITED_GRIDS.get(g) or grids.EXPANDED_GRIDS[g]
+        assert set(table.columns) == {"rss_product_id", "multiplier", *dims}
     manifest = {r.table for r in spark.read.json(result.run_dir + "/_manifest").collect()}
     assert {"batch", "trade_history", "fx_rate", "output", "extract_log"} <= manifest
     rolled = spark.read.parquet(result.tables["trade_history"])

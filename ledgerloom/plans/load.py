@@ -13,6 +13,9 @@ Steps, in order, each stopping the run with its code when it fails:
 8. the six sales grids, each written as its own table;
 9. the batch pipeline to the output layout, written as a snapshot.
 
+Steps 6-9 read only the staged batch and reference tables, so they run as
+concurrent jobs; a failure is reported for the first failing step in order.
+
 The run is published (a manifest listing every table) only after all writes
 succeeded, so a failed run leaves no half-published state; the inputs are
 never overwritten.  Gates collect one small verdict row each; all data work
@@ -22,6 +25,7 @@ is Spark jobs over the snapshots.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -115,26 +119,49 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
     controls.reset_log_slice(tables["extract_log"], ready["extract_id"], spark)
     mark("reset_extract_log")
 
-    try:
-        tables["trade_history"] = f"{run_dir}/trade_history"
-        write_snapshot(rolled_back(read_table(spark, data_dir, "trade_history"), batch, params),
-                       tables["trade_history"], code=controls.CODE_HISTORY_WRITE)
-        mark("rollback_history")
-        tables["fx_rate"] = f"{run_dir}/fx_rate"
-        controls.ensure_rates(fx_rate, tables["fx_rate"], params)
-        mark("ensure_identity_rates")
-        grids = build_grids(read_table(spark, data_dir, "grid_rule"), product, params.system)
-        write_grids(grids, f"{run_dir}/grids")
-        tables.update({f"grid_{g}": f"{run_dir}/grids/{g}" for g in grids})
-        mark("build_grids")
-        tables["output"] = f"{run_dir}/output"
-        observation = Observation("mapping_rules")
+    tables["trade_history"] = f"{run_dir}/trade_history"
+    tables["fx_rate"] = f"{run_dir}/fx_rate"
+    tables["output"] = f"{run_dir}/output"
+    grids = build_grids(read_table(spark, data_dir, "grid_rule"), product, params.system)
+    tables.update({f"grid_{g}": f"{run_dir}/grids/{g}" for g in grids})
+    observation = Observation("mapping_rules")
+
+    def write_output() -> DataFrame:
         observed = processed(batch, BatchInputs(spark, data_dir), params).observe(observation, *mapping_counts())
-        output = write_snapshot(shape(observed, params), tables["output"])
-        metrics = {k: int(v) for k, v in observation.get.items()}
-        mark("shape_output")
-    except SnapshotWriteError as err:
-        return stop(steps[-1][0] if steps else "write", err.code)
+        return write_snapshot(shape(observed, params), tables["output"])
+
+    # the four writes depend only on the staged batch and reference tables, so
+    # they run as concurrent Spark jobs; nothing is published unless all succeed
+    writes = [
+        ("rollback_history", lambda: write_snapshot(
+            rolled_back(read_table(spark, data_dir, "trade_history"), batch, params),
+            tables["trade_history"], code=controls.CODE_HISTORY_WRITE)),
+        ("ensure_identity_rates", lambda: controls.ensure_rates(fx_rate, tables["fx_rate"], params)),
+        ("build_grids", lambda: write_grids(grids, f"{run_dir}/grids")),
+        ("shape_output", write_output),
+    ]
+
+    def timed(fn):
+        t0 = time.perf_counter()
+        out = fn()
+        return out, round(time.perf_counter() - t0, 3)
+
+    results: dict[str, DataFrame] = {}
+    failure: tuple[str, int] | None = None
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [(name, pool.submit(timed, fn)) for name, fn in writes]
+        for name, fut in futures:
+            try:
+                results[name], seconds[name] = fut.result()
+            except SnapshotWriteError as err:
+                failure = failure or (name, err.code)
+    if failure is not None:
+        return stop(*failure)
+    for name, _ in writes:
+        steps.append((name, True, 0))
+    output = results["shape_output"]
+    metrics = {k: int(v) for k, v in observation.get.items()}
+    clock[0] = time.perf_counter()
 
     publish_run(spark, run_dir, tables)
     mark("publish")

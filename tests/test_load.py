@@ -96,3 +96,18 @@ def test_rollback_and_rates_and_log_are_idempotent(spark, sf_dir):
     path = log.inputFiles()[0].rsplit("/extract_id=", 1)[0]
     relog = controls.reset_log_slice(path, e[0][0], spark)
     assert sorted(map(tuple, relog.collect())) == first
+
+
+def test_failed_history_write_ends_with_code_and_publishes_nothing(spark, sf_dir, monkeypatch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    def broken(history_df, batch_df, params):
+        return history_df.withColumn("start_dt", F.raise_error(F.lit("disk full")).cast("timestamp_ntz"))
+
+    monkeypatch.setattr(load, "rolled_back", broken)
+    result = load.load_batch(spark, sf_dir)
+    assert not result.passed and result.code == -30 and result.step == "rollback_history"
+    assert not os.path.exists(result.run_dir + "/_manifest")
+    assert result.output.count() == 0

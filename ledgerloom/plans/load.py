@@ -2,9 +2,11 @@
 
 Steps, in order, each stopping the run with its code when it fails:
 
-1. extract readiness of the control source (stop 0, reject -10 / -20);
-2. staging: pick the provider's landing, conform it to the wide layout and
-   snapshot it, so every later step reads the same batch;
+1. conformance: the provider's landing is aligned to the wide layout (an
+   unknown provider or a missing required column fails the run here);
+2. extract readiness of the control source (stop 0, reject -10 / -20), then
+   staging: the conformed batch is snapshotted, so every later step reads the
+   same rows;
 3. empty batch (-20);
 4. required dimension members (-39, -50, -60);
 5. run-log reset of the extract (its slice only);
@@ -93,6 +95,9 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
         steps.append((step, False, code))
         return LoadResult(False, code, step, run_dir, _empty_output(spark), tables, steps, seconds)
 
+    # conform first: an unknown provider or a missing landing column fails
+    # the run before anything else runs (the snapshot is written after the gate)
+    conformed = stage_landing(spark, data_dir, params.provider)
     control = read_table(spark, data_dir, "etl_control")
     ready = extract_ready_gate(control, params.control_source).first()
     if ready is None or not ready["passed"]:
@@ -100,7 +105,7 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
     mark("extract_ready")
 
     tables["batch"] = f"{run_dir}/batch"
-    batch = stage_table(stage_landing(spark, data_dir, params.provider), "landing_batch", tables["batch"])
+    batch = stage_table(conformed, "landing_batch", tables["batch"])
     mark("stage_batch")
 
     if not gate_row_count(batch, "batch_not_empty", controls.CODE_EMPTY_BATCH).first()["passed"]:

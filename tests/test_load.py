@@ -111,3 +111,8 @@ def test_failed_history_write_ends_with_code_and_publishes_nothing(spark, sf_dir
     assert not result.passed and result.code == -30 and result.step == "rollback_history"
     assert not os.path.exists(result.run_dir + "/_manifest")
     assert result.output.count() == 0
+
+
+def test_unknown_provider_fails_before_any_step(spark, sf_dir):
+    with pytest.raises(UnknownProviderError):
+        load.load_batch(spark, sf_dir, LoadParams(provider="NOPE"))

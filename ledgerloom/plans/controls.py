@@ -37,13 +37,6 @@ def gate_batch_not_empty(spark: SparkSession, data_dir: str, provider: str = DEF
     return gate_row_count(stage_landing(spark, data_dir, provider), "batch_not_empty", CODE_EMPTY_BATCH)
 
 
-def member_stand_in(customer: DataFrame) -> DataFrame:
-    """Security / salesperson members derived from customers: every 50th key
-    from 7 is the 'UNKNOWN' member."""
-    name = F.when(F.col("c_custkey") % 50 == 7, F.lit("UNKNOWN")).otherwise(F.col("c_name"))
-    return customer.select(F.col("c_custkey").alias("member_id"), name.alias("member_nm"))
-
-
 def member_specs(product: DataFrame, fx_rate: DataFrame, members: DataFrame | None) -> list[MemberSpec]:
     specs = []
     if members is not None:
@@ -63,20 +56,21 @@ def member_specs(product: DataFrame, fx_rate: DataFrame, members: DataFrame | No
     return specs
 
 
-def gate_required_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sentinel members the load points unmapped rows at, and which are missing."""
-    members = member_stand_in(read_table(spark, data_dir, "customer"))
-    return _required_members(
-        member_specs(read_table(spark, data_dir, "product"), read_table(spark, data_dir, "fx_rate"), members)
-    )
+def required_members(product: DataFrame, fx_rate: DataFrame, members: DataFrame | None = None) -> DataFrame:
+    """(gate, member_id, passed, code) for the sentinel members the load points
+    unmapped rows at: the structured and unknown products, the sentinel rate,
+    and, given a member table (member_id, member_nm), the unknown security and
+    salesperson."""
+    return _required_members(member_specs(product, fx_rate, members))
 
 
-def log_stand_in(control: DataFrame) -> DataFrame:
-    """One 'loaded' message per control row: the run log before a reset."""
-    return control.select(
-        F.col("extract_id").cast("bigint").alias("extract_id"), F.lit(2).alias("type"), F.lit(0).alias("code"),
-        F.lit("loaded").alias("message"),
-    )
+#: Columns of the run log: one message per extract and step.
+LOG_SCHEMA = "extract_id bigint, type int, code int, message string"
+
+
+def empty_log(spark: SparkSession) -> DataFrame:
+    """A run log without messages."""
+    return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def latest_extract(control: DataFrame, source: str) -> int | None:
@@ -101,17 +95,22 @@ def reset_log_slice(log_path: str, extract_id: int, spark: SparkSession) -> Data
         .partitionBy("extract_id")
         .parquet(log_path)
     )
-    return spark.read.parquet(log_path).select("extract_id", "type", "code", "message")
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path).select("extract_id", "type", "code", "message")
 
 
-def reset_extract_log(spark: SparkSession, data_dir: str, source: str = DEFAULT_PARAMS.control_source) -> DataFrame:
-    """The run log after resetting the slice of the source's latest extract."""
-    control = read_table(spark, data_dir, "etl_control")
-    log_path = new_run_dir(spark, "extract_log") + "/log"
-    write_snapshot(log_stand_in(control), log_path, partition_by=["extract_id"], cluster=True)
+def reset_log(log: DataFrame, control: DataFrame, source: str, log_path: str) -> DataFrame:
+    """Write the run log as a snapshot partitioned by extract, then reset the
+    slice of ``source``'s latest extract to one placeholder row.
+
+    Only that slice is rewritten; applying the reset again gives the same
+    rows.  Returns the log after the reset.
+    """
+    spark = log.sparkSession
+    write_snapshot(log.select("extract_id", "type", "code", "message"), log_path, partition_by=["extract_id"],
+                   cluster=True)
     extract = latest_extract(control, source)
     if extract is None:
-        return spark.read.parquet(log_path).select("extract_id", "type", "code", "message")
+        return spark.read.schema(LOG_SCHEMA).parquet(log_path).select("extract_id", "type", "code", "message")
     return reset_log_slice(log_path, extract, spark)
 
 
@@ -181,25 +180,6 @@ SELECT 'batch_not_empty' AS gate, count(*) AS row_count, count(*) > 0 AS passed,
        (CASE WHEN count(*) > 0 THEN 0 ELSE -20 END)::INTEGER AS code FROM lake_landing
 """
 
-GATE_REQUIRED_MEMBERS_SQL = """
-WITH m AS (SELECT c_custkey AS member_id, CASE WHEN c_custkey % 50 = 7 THEN 'UNKNOWN' ELSE c_name END AS nm FROM customer),
-g AS (
-  SELECT 'security' AS gate, (SELECT min(member_id) FROM m WHERE rtrim(nm) = 'UNKNOWN') AS member_id, -25 AS c
-  UNION ALL SELECT 'salesperson', (SELECT min(member_id) FROM m WHERE rtrim(nm) = 'UNKNOWN'), -80
-  UNION ALL SELECT 'structured_product', (SELECT min(rss_product_id) FROM product WHERE rtrim(product_nm) = 'Structured Notes'), -39
-  UNION ALL SELECT 'unknown_product', (SELECT min(rss_product_id) FROM product WHERE upper(product_nm) LIKE '%UNKNOWN%'), -50
-  UNION ALL SELECT 'unknown_rate', (SELECT min(fx_rate_id) FROM fx_rate WHERE rtrim(from_currency_code) = 'XXX'
-             AND rtrim(to_currency_code) = 'XXX' AND fx_rate_date = DATE '1900-01-01'), -60)
-SELECT gate, member_id::BIGINT AS member_id, member_id IS NOT NULL AS passed,
-       (CASE WHEN member_id IS NOT NULL THEN 0 ELSE c END)::INTEGER AS code FROM g
-"""
-
-RESET_EXTRACT_LOG_SQL = """
-WITH e AS (SELECT max(extract_id) AS e FROM etl_control WHERE rtrim(source_system_code) = 'SRC01')
-SELECT extract_id, 2 AS type, 0 AS code, 'loaded' AS message FROM etl_control WHERE extract_id <> (SELECT e FROM e)
-UNION ALL SELECT e, 1, -10000, 'Unexpected Error' FROM e
-"""
-
 ENSURE_IDENTITY_RATES_SQL = """
 WITH cur(c, pos) AS (VALUES ('CAD', 1), ('USD', 2)),
 miss AS (SELECT c, pos FROM cur WHERE NOT EXISTS (SELECT 1 FROM fx_rate WHERE rtrim(from_currency_code) = c

@@ -77,8 +77,15 @@ def _empty_output(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS) -> LoadResult:
-    """Run the whole load; see the module docstring for the steps."""
+def load_batch(
+    spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS, run_log: DataFrame | None = None
+) -> LoadResult:
+    """Run the whole load; see the module docstring for the steps.
+
+    ``run_log`` is the existing run log (extract_id, type, code, message); the
+    load writes it to the run's folder with the extract's slice reset.  Without
+    one the log starts empty.
+    """
     run_dir = new_run_dir(spark, f"load_{params.provider.lower()}")
     steps: list[tuple[str, bool, int]] = []
     tables: dict[str, str] = {}
@@ -120,8 +127,8 @@ def load_batch(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_
     mark("required_members")
 
     tables["extract_log"] = f"{run_dir}/extract_log"
-    write_snapshot(controls.log_stand_in(control), tables["extract_log"], partition_by=["extract_id"], cluster=True)
-    controls.reset_log_slice(tables["extract_log"], ready["extract_id"], spark)
+    controls.reset_log(run_log if run_log is not None else controls.empty_log(spark), control,
+                       params.control_source, tables["extract_log"])
     mark("reset_extract_log")
 
     tables["trade_history"] = f"{run_dir}/trade_history"

@@ -73,7 +73,8 @@ def write_snapshot(
         writer.parquet(path)
     except Exception as exc:  # any write failure maps to the step's code
         raise SnapshotWriteError(f"writing {path} failed: {exc}", code) from exc
-    return df.sparkSession.read.parquet(path)
+    # read back with the written schema: no inference, and an empty snapshot reads as empty
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def stage_table(df: DataFrame, name: str, path: str, scope: str = "session") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 
 from ledgerloom.plans import batch, controls, grids, history, load
@@ -89,11 +91,12 @@ def test_rollback_and_rates_and_log_are_idempotent(spark, sf_dir):
     assert added.count() == 1  # CAD exists twice, USD is missing
     again = controls.identity_rate_rows(fx.unionByName(added))
     assert again.count() == 0
-    log = controls.reset_extract_log(spark, sf_dir)
-    first = sorted(map(tuple, log.collect()))
+    control = spark.read.parquet(f"{sf_dir}/etl_control.parquet")
+    log = control.selectExpr("CAST(extract_id AS BIGINT) AS extract_id", "2 AS type", "0 AS code", "'loaded' AS message")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/log"
+    first = sorted(map(tuple, controls.reset_log(log, control, "SRC01", path).collect()))
     e = [r for r in first if r[2] == -10000]
     assert len(e) == 1
-    path = log.inputFiles()[0].rsplit("/extract_id=", 1)[0]
     relog = controls.reset_log_slice(path, e[0][0], spark)
     assert sorted(map(tuple, relog.collect())) == first
 

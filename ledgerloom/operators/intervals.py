@@ -29,24 +29,38 @@ from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
 CUT_EVERY = 4
 
 
-def overlapping_pairs(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Pairs (a, b) of distinct rows of ``df`` with equal ``keys``,
-    ``a.start < b.start`` and ``a.end`` NULL (open) or ``a.end > b.start``.
+def overlapping_pairs(
+    df: DataFrame, keys: Sequence[str], start: str, end: str, tie_break: Sequence[str] | None = None
+) -> DataFrame:
+    """Pairs (a, b) of distinct rows of ``df`` with equal ``keys`` whose
+    intervals overlap, each pair once.
 
-    ``df`` holds distinct (keys, start, end) rows with non-NULL ``start``.
-    Output columns: the keys, ``start_a``, ``end_a``, ``start_b``, ``end_b``.
+    Without ``tie_break``: ``a.start < b.start`` and ``a.end`` NULL (open) or
+    ``a.end > b.start``; equal starts are not paired.  With ``tie_break``
+    (further columns, e.g. end and a value): ``a`` precedes ``b`` in
+    (start, *tie_break) order and ``b.start < a.end``, so rows with equal
+    starts pair too (intervals must then be non-empty).
+
+    ``df`` holds distinct rows with non-NULL ``start``.  Output columns: the
+    keys, then ``<col>_a`` and ``<col>_b`` for ``start``, ``end`` and the
+    tie-break columns.
     """
     keys = list(keys)
+    extra = [c for c in (tie_break or []) if c != end]
+    carried = [start, end, *extra]
     spark = df.sparkSession
     run = new_run_dir(spark, "interval_pairs")
-    ranked = assign_ids(df.select(*keys, start, end), [F.col(k) for k in keys] + [F.col(start)], id_col="_gid")
+    order = [F.col(k) for k in keys] + [F.col(start)] + [F.col(c) for c in (tie_break or [])]
+    ranked = assign_ids(df.select(*keys, *carried), order, id_col="_gid")
     per_key = ranked.groupBy(*keys).agg(F.min("_gid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     # ``ranked`` reads a written snapshot, so positions are stable across recomputation
     pos = ranked.join(per_key, keys, "inner").withColumn("_pos", F.col("_gid") - F.col("_first")).drop("_gid", "_first")
-    lo = pos.groupBy(*keys, start).agg((F.max("_pos") + 1).alias("_lo"))
-    a = pos.join(lo, keys + [start], "inner").withColumns(
-        {"_lo_s": F.col("_lo"), "_hi_s": F.col("_n")}
-    )
+    if tie_break:
+        a = pos.withColumn("_lo", F.col("_pos") + 1)
+    else:
+        lo = pos.groupBy(*keys, start).agg((F.max("_pos") + 1).alias("_lo"))
+        a = pos.join(lo, keys + [start], "inner")
+    a = a.withColumns({"_lo_s": F.col("_lo"), "_hi_s": F.col("_n")})
     starts = pos.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_pos").alias("_b_pos"),
                         F.col(start).alias("_b_start"))
     max_n = per_key.agg(F.max("_n")).first()[0] or 0
@@ -69,9 +83,9 @@ def overlapping_pairs(df: DataFrame, keys: Sequence[str], start: str, end: str)
             a = write_snapshot(a, f"{run}/search_{i}")  # keep the plan a few joins deep
     hi = F.when(F.col(end).isNull(), F.col("_n")).otherwise(F.col("_lo_s"))
     ranges = a.withColumn("_hi", hi).where(F.col("_hi") > F.col("_lo"))
-    exploded = ranges.select(*keys, F.col(start).alias("start_a"), F.col(end).alias("end_a"),
+    exploded = ranges.select(*keys, *[F.col(c).alias(f"{c}_a") for c in carried],
                              F.explode(F.sequence(F.col("_lo"), F.col("_hi") - 1)).alias("_p"))
     b = pos.select(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_pos").alias("_b_pos"),
-                   F.col(start).alias("start_b"), F.col(end).alias("end_b"))
+                   *[F.col(c).alias(f"{c}_b") for c in carried])
     cond = [F.col(k) == F.col(f"_b_{k}") for k in keys] + [F.col("_p") == F.col("_b_pos")]
-    return exploded.join(b, cond, "inner").select(*keys, "start_a", "end_a", "start_b", "end_b")
+    return exploded.join(b, cond, "inner").select(*keys, *[f"{c}_a" for c in carried], *[f"{c}_b" for c in carried])

@@ -75,9 +75,7 @@ def history_version_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     pairs = overlapping_pairs(h, ["src_system_cd", "rss_trade_id"], "start_dt", "end_dt")
-    return pairs.select("src_system_cd", "rss_trade_id", F.col("start_a").alias("start_dt_a"),
-                        F.col("end_a").alias("end_dt_a"), F.col("start_b").alias("start_dt_b"),
-                        F.col("end_b").alias("end_dt_b"))
+    return pairs.select("src_system_cd", "rss_trade_id", "start_dt_a", "end_dt_a", "start_dt_b", "end_dt_b")
 
 
 _COUNTED = """(SELECT * FROM lake_landing WHERE rtrim(error_cd) = '0' AND rtrim(src_system_cd) = 'MAIN'

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codes import trimmed
 from ledgerloom.functions.scalars import fixed_width_timestamp, hours_between, millis_between
 from ledgerloom.operators.ids import assign_ids
+from ledgerloom.operators.intervals import overlapping_pairs
 from ledgerloom.operators.lookup import lookup_effective
 from ledgerloom.plans.batch import clean_rows, dated_xref, latest_notes, plain_xref
 from ledgerloom.plans.params import DEFAULT_PARAMS
@@ -153,30 +154,25 @@ def dated_xref_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dated_xref_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlapping dated intervals of the same source code, each pair once."""
+    """Overlapping dated intervals of the same source code, each pair once.
+
+    Intervals are ordered by (start, end, product); each one's overlapping
+    successors form one run in that order, found by binary search, so a code
+    with very many intervals is never compared pair by pair.
+    """
     x = (
         read_table(spark, data_dir, "product_xref")
         .where((trimmed("xref_kind") == "DATED") & F.col("start_dt").isNotNull() & F.col("end_dt").isNotNull()
                & (F.col("start_dt") < F.col("end_dt")))
-        .distinct()
         .select("src_system_cd", "src_sys_product_id", "start_dt", "end_dt", "rss_product_id")
+        .distinct()
     )
-    a = x.select(*[F.col(c).alias(f"{c}_a") for c in x.columns])
-    b = x.select(*[F.col(c).alias(f"{c}_b") for c in x.columns])
-    key_a = F.struct("start_dt_a", "end_dt_a", "rss_product_id_a")
-    key_b = F.struct("start_dt_b", "end_dt_b", "rss_product_id_b")
-    cond = (
-        (F.col("src_system_cd_a") == F.col("src_system_cd_b"))
-        & (F.col("src_sys_product_id_a") == F.col("src_sys_product_id_b"))
-        & (F.col("start_dt_a") < F.col("end_dt_b"))
-        & (F.col("start_dt_b") < F.col("end_dt_a"))
-        & (key_a < key_b)
-    )
-    return a.join(b, cond, "inner").select(
-        F.col("src_system_cd_a").alias("src_system_cd"), F.col("src_sys_product_id_a").alias("src_sys_product_id"),
-        "start_dt_a", "end_dt_a", F.col("rss_product_id_a").alias("product_a"),
+    pairs = overlapping_pairs(x, ["src_system_cd", "src_sys_product_id"], "start_dt", "end_dt",
+                              tie_break=["end_dt", "rss_product_id"])
+    return pairs.select(
+        "src_system_cd", "src_sys_product_id", "start_dt_a", "end_dt_a", F.col("rss_product_id_a").alias("product_a"),
         "start_dt_b", "end_dt_b", F.col("rss_product_id_b").alias("product_b"),
-    ).distinct()
+    )
 
 
 def extract_lag_ms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -190,3 +190,10 @@ def test_overlapping_pairs_matches_brute_force(spark):
     want = sorted(((a[0], a[1], a[2], b[1], b[2]) for a in rows for b in rows
                    if a[0] == b[0] and a[1] < b[1] and (a[2] is None or a[2] > b[1])), key=str)
     assert got == want
+
+    closed = sorted({(k, s, e, rnd.randint(1, 3)) for k, s, e in rows if e is not None and e > s}, key=str)
+    cdf = spark.createDataFrame(closed, "k int, s int, e int, p int")
+    got2 = sorted(map(tuple, overlapping_pairs(cdf, ["k"], "s", "e", tie_break=["e", "p"]).collect()), key=str)
+    want2 = sorted(((a[0], a[1], a[2], a[3], b[1], b[2], b[3]) for a in closed for b in closed
+                    if a[0] == b[0] and a[1:] < b[1:] and a[1] < b[2] and b[1] < a[2]), key=str)
+    assert got2 == want2

@@ -20,8 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq, trimmed
+from ledgerloom.operators.lookup import bounded_broadcast
 from ledgerloom.plans.batch import BatchInputs, processed
 from ledgerloom.plans.params import DEFAULT_PARAMS
+from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
 from ledgerloom.sources.tables import read_table, stage_landing
 
 #: Length of the book-code prefix that names a book family (desk / asset class).
@@ -49,8 +51,11 @@ def mapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("_mapped", mapped & F.col("rss_product_id").isNotNull())
 
 
-def train_product_model(train: DataFrame) -> dict[str, DataFrame]:
-    """Per feature level: value -> (most frequent product, its share, support)."""
+def train_product_model(train: DataFrame, model_dir: str | None = None) -> dict[str, DataFrame]:
+    """Per feature level: value -> (most frequent product, its share, support).
+
+    With ``model_dir`` each level is written as a table there and read back,
+    so scoring does not recompute the training rows."""
     models = {}
     for name, expr in _features():
         counts = train.select(expr.alias("_v"), "rss_product_id").where(F.col("_v").isNotNull()).groupBy(
@@ -71,6 +76,8 @@ def train_product_model(train: DataFrame) -> dict[str, DataFrame]:
         F.max(F.struct("_c", (-F.col("rss_product_id")).alias("_neg"))).alias("_top"), F.sum("_c").alias("_support")
     ).select((-F.col("_top._neg")).alias("_p_overall"), (F.col("_top._c") / F.col("_support")).alias("_conf_overall"),
              F.col("_support").alias("_sup_overall"))
+    if model_dir is not None:
+        models = {name: write_snapshot(m, f"{model_dir}/{name}") for name, m in models.items()}
     return models
 
 
@@ -79,7 +86,8 @@ def score_products(rows: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
     out = rows
     names = [n for n, _ in _features()]
     for name, expr in _features():
-        out = out.withColumn(f"_k_{name}", expr).join(models[name], F.col(f"_k_{name}") == F.col(f"_v_{name}"), "left")
+        model = bounded_broadcast(models[name])
+        out = out.withColumn(f"_k_{name}", expr).join(model, F.col(f"_k_{name}") == F.col(f"_v_{name}"), "left")
     overall = models["overall"].first()
     product, basis, conf, sup = (F.lit(None).cast("bigint"), F.lit(None).cast("string"),
                                  F.lit(None).cast("double"), F.lit(None).cast("bigint"))
@@ -100,7 +108,7 @@ def score_products(rows: DataFrame, models: dict[str, DataFrame]) -> DataFrame:
 def predict_product_for_unmapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggested products for batch rows that every mapping rule left on the default product."""
     rows = mapped_rows(spark, data_dir)
-    models = train_product_model(rows.where(F.col("_mapped")))
+    models = train_product_model(rows.where(F.col("_mapped")), new_run_dir(spark, "product_model"))
     unmapped = rows.where(~F.col("_mapped"))
     return score_products(unmapped, models).select(
         "rss_trade_sk", "src_last_update_dt", "src_book_id", "src_security_id", "suggested_product_id", "basis",

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.scalars import epoch_micros
+from ledgerloom.operators.lookup import bounded_broadcast
+from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
 from ledgerloom.sources.tables import read_table
 
 #: Relative standard deviation of the distinct-count sketch (about 1%).
@@ -32,8 +34,10 @@ def approx_distinct_trades_per_book(spark: SparkSession, data_dir: str) -> DataF
     """Estimated distinct trades per book: a HyperLogLog++ sketch, made exact
     for small books by counting their (book, trade) pairs, which are few."""
     lake = read_table(spark, data_dir, "lake_landing").select("src_book_id", "rss_trade_sk")
-    est = lake.groupBy("src_book_id").agg(F.approx_count_distinct("rss_trade_sk", DISTINCT_RSD).alias("_est"))
-    small = est.where(F.col("_est") <= EXACT_BELOW).select(F.col("src_book_id").alias("_sb"))
+    sketch = lake.groupBy("src_book_id").agg(F.approx_count_distinct("rss_trade_sk", DISTINCT_RSD).alias("_est"))
+    # one row per book, written once so the exact pass and the final join reuse it
+    est = write_snapshot(sketch, new_run_dir(spark, "distinct_trades") + "/estimates")
+    small = bounded_broadcast(est.where(F.col("_est") <= EXACT_BELOW).select(F.col("src_book_id").alias("_sb")))
     exact = (
         lake.join(small, lake["src_book_id"].eqNullSafe(small["_sb"]), "left_semi")
         .groupBy("src_book_id")

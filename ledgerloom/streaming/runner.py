@@ -17,7 +17,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ledgerloom.sources.snapshots import new_run_dir
 from ledgerloom.sources.tables import read_table, table_path
@@ -76,9 +77,10 @@ def run_to_changelog(stream: DataFrame, out_dir: str, output_mode: str = "update
 def current_result(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """Latest row per key over the changelog (empty frame before the first batch)."""
     path = f"{out_dir}/changes"
+    with_batch = StructType([*schema.fields, StructField("batch_id", LongType())])
     try:
-        changes = spark.read.parquet(path)
-    except Exception:  # no batch has been written yet
+        changes = spark.read.schema(with_batch).parquet(path)
+    except AnalysisException:  # no batch has been written yet
         return spark.createDataFrame([], schema)
     values = [c for c in schema.names if c not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))

@@ -62,3 +62,10 @@ def test_restart_and_order_independence(spark, sf_dir, duck, job, table, sql):
     _feed(paths[2:], incoming)  # the query was stopped; more files arrive, then it restarts
     final = job(spark, sf_dir, out_dir=out_dir, source_dir=incoming, max_files_per_trigger=1)
     assert_same_bag(final, duck, sql)
+
+
+def test_empty_stream_gives_empty_result(spark, sf_dir):
+    incoming = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    out_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    result = queries.stream_restatement_floor(spark, sf_dir, out_dir=out_dir, source_dir=incoming)
+    assert result.count() == 0 and result.columns == ["rss_trade_sk", "floor_dt", "n_rows"]

@@ -9,9 +9,11 @@ custom state per trade with ``applyInPandasWithState``.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -89,6 +91,10 @@ def stream_extract_readiness(spark: SparkSession, data_dir: str, out_dir: str |
     return run_stream(spark, extract_readiness_stream(src), "stream_extract_readiness", ["source_system_code"], out_dir)
 
 
+# The per-trade state function runs in Python workers; ship it by value so
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NOTE_STATE_SCHEMA = "latest_us long, notes array<string>"
 NOTE_OUTPUT_SCHEMA = "src_trade_id string, latest_dt timestamp_ntz, note string, n_tied bigint"
 

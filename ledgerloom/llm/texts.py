@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Text bytes handled at once.
 BLOCK_BYTES = 4 << 20
@@ -140,22 +142,41 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
 
 
 def map_texts(
-    df: DataFrame, fn: Callable[[pa.RecordBatch, list[bytes | None]], dict], schema: str, column: str = "text"
+    df: DataFrame,
+    fn: Callable[[pa.RecordBatch, list[bytes | None]], dict],
+    schema: str,
+    column: str = "text",
+    keep: bool = False,
 ) -> DataFrame:
     """Apply ``fn`` to every block of texts; it returns the columns of ``schema``
-    as a dictionary (lists, numpy or Arrow arrays)."""
-    fields = df.sparkSession.createDataFrame([], schema).schema
+    as a dictionary (lists, numpy or Arrow arrays).
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark.sql.pandas.types import to_arrow_schema
+    With ``keep`` the rows of ``df`` stay and get the new columns, so ``fn``
+    returns one value for each text.
+    """
+    made = df.sparkSession.createDataFrame([], schema).schema
+    kept = df.columns if keep else []
+    fields = T.StructType([*(df.schema[c] for c in kept), *made])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = to_arrow_schema(fields)
         for batch in batches:
             for block, texts in text_blocks(batch, column):
-                cols = fn(block, texts)
+                cols = {c: block.column(c) for c in kept} | fn(block, texts)
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if isinstance(c := cols[f.name], pa.Array) else pa.array(c, f.type) for f in arrow],
                     schema=arrow,
                 )
 
     return df.mapInArrow(run, fields)
+
+
+def repeated(keys: np.ndarray) -> np.ndarray:
+    """Whether each value occurs at least twice in ``keys``."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    same = ranked[1:] == ranked[:-1]
+    out = np.zeros(len(keys), bool)
+    out[order[1:][same]] = True
+    out[order[:-1][same]] = True
+    return out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +23,49 @@ def shield(df: DataFrame, *needed: str) -> tuple[DataFrame, list]:
     cannot clash with them; the list selects the original columns again."""
     names = {c: c if c in needed else f"_own{i}" for i, c in enumerate(df.columns)}
     return df.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), [F.col(n).alias(c) for c, n in names.items()]
+
+
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Connected components of a task's own links: each linked value other than
+    the smallest of its component, and that smallest value."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[: len(a)], at[len(a) :]
+    root = np.arange(len(nodes))
+    while True:
+        low = np.minimum(root[a], root[b])
+        was = root.copy()
+        for side in (root[a], root[b], a, b):
+            np.minimum.at(root, side, low)
+        root = root[root]
+        if (root == was).all():
+            break
+    found = root != np.arange(len(nodes))
+    return nodes[found], nodes[root[found]]
+
+
+def components(links: DataFrame, job: str) -> DataFrame:
+    """Connected components of the links ``(a long, b long)``: one row
+    ``(node, component)`` for every linked node, its component being the
+    smallest node in it.
+
+    This is union-find in bulk steps.  Every node hands the smallest node it
+    knows first to its larger and then to its smaller neighbours, which halves
+    the depth of the trees, until every node hangs on its root.  Each step is
+    written to the shared work folder, so a lost executor costs one step.  A node
+    with very many neighbours is a skewed join key, which Spark splits.
+    """
+    edges = save(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), job)
+    seen = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == seen or not state[0]:
+            break
+        seen = state
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = save(small.union(least).distinct(), job)
+    roots = edges.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

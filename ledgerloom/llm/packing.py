@@ -33,6 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerloom.llm.shared import save
 from ledgerloom.llm.texts import Words, map_texts
@@ -41,54 +42,85 @@ from ledgerloom.sources.tables import read_table
 
 CAPACITY, END = 4096, 1
 #: Distinct words a worker remembers before it starts anew.
-MEMORY = 400_000
+MEMORY = 1_000_000
+
+
+_LETTER = (np.arange(256) | 32 >= 97) & (np.arange(256) | 32 <= 122) & (np.arange(256) < 128)
+_STOP = np.isin(np.arange(256), [ord("."), ord(",")])
 
 
 class WordEncoder:
-    """Token ids of texts whose tokeniser treats white space as a word end.
+    """Token ids of texts for a lower-casing tokeniser that treats white space as
+    a word end and marks the last token of every word with ``</w>``.
 
     Such a tokeniser gives a word the same ids wherever it stands, so each
-    distinct word is encoded once and then looked up.
+    distinct word is encoded once and then looked up.  A full stop or comma behind
+    a letter begins a word of its own.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids = np.zeros(0, np.uint32)
+        self.known, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
         self.start, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(size.sum())), size
+
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
+        """Encode new words; those of letters only go to the tokeniser many at a time."""
+        pure = [i for i, w in enumerate(words) if w.isalpha()]
+        ids, _ = self._encode([" ".join(words[i] for i in pure[at : at + 500]) for at in range(0, len(pure), 500)])
+        last = np.flatnonzero(self.closes[ids])
+        if len(last) != len(pure):  # lower-casing has split one of them
+            pure, ids, last = [], ids[:0], last[:0]
+        rest = np.ones(len(words), bool)
+        rest[pure] = False
+        rest = np.flatnonzero(rest)
+        more, size = self._encode([words[i] for i in rest])
+        size = np.concatenate([np.diff(last, prepend=-1), size])
+        keys = np.concatenate([self.known, keys[pure], keys[rest]])
+        order = np.argsort(keys, kind="stable")
+        self.known = keys[order]
+        self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])[order]
+        self.size = np.concatenate([self.size, size])[order]
+        self.ids = np.concatenate([self.ids, ids, more])
+
     def encode(self, texts: list[bytes | None], end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, ``end`` behind each text, and where each text begins."""
-        w = Words(texts)
+        marked = any(t and b"<|" in t for t in texts)  # special tokens are found as they are written
+        w = Words(texts, lower=not marked)
+        stops = np.flatnonzero(_LETTER[w.data[:-1]] & _STOP[w.data[1:]]) + 1
+        w.start, w.end = (np.sort(np.concatenate([x, stops]), kind="stable") for x in (w.start, w.end))
+        w.first = np.searchsorted(w.start, w.text_start)
         distinct, first, word = np.unique(w.hashes(), return_index=True, return_inverse=True)
-        if len(self.known) + len(distinct) > MEMORY:
+        if len(self.known) > MEMORY:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.known]
-        if new:
-            data, at = w.data.tobytes(), first[new]
-            spans = zip(w.start[at].tolist(), w.end[at].tolist())
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)]
-            size = np.fromiter(map(len, ids), np.int64, len(ids))
-            self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(size) - size])
-            self.size = np.concatenate([self.size, size])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))])
-            self.known.update(zip((keys[i] for i in new), range(len(self.known), len(self.known) + len(new))))
-        entry = np.fromiter((self.known[k] for k in keys), np.int64, len(keys))[word]
+        at = np.searchsorted(self.known, distinct)
+        new = at == len(self.known)
+        new[~new] = self.known[at[~new]] != distinct[~new]
+        if new.any():
+            data, spot = w.data.tobytes(), first[new]
+            self._learn(distinct[new], [data[a:b].decode() for a, b in zip(w.start[spot].tolist(), w.end[spot].tolist())])
+            at = np.searchsorted(self.known, distinct)
+        entry = at[word]
         size = self.size[entry]
         place = np.cumsum(size) - size  # among the words' ids
-        of = w.text_of()
         total = np.concatenate([[0], np.cumsum(size)])[w.first]
         begin = total + np.arange(len(total))  # one end mark behind each text before
+        source = np.repeat(self.start[entry] - place, size)
+        source += np.arange(len(source))
         out = np.full(begin[-1], end, np.uint32)
-        step = np.arange(int(total[-1]))
-        source = np.repeat(self.start[entry] - place, size) + step
-        out[step + np.repeat(of, size)] = self.ids[source]
+        inside = np.ones(len(out), bool)
+        inside[begin[1:] - 1] = False
+        out[inside] = self.ids[source]
         return out, begin
 
 

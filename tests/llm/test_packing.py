@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.llm.packing import WordEncoder, best_fit, pack, pack_documents, pack_frame, sequences, token_pieces
 
-TEXTS = [None, "", " \n", "It's A test, isn't it? 42", "É é  x<|endoftext|>y  ΑΣ Σ", "don't<|startoftext|> ok", "x" * 700, "word " * 9000]
+TEXTS = [None, "", " \n", "It's A test, isn't it? 42", "É é  x<|endoftext|>y  ΑΣ Σ", "don't<|startoftext|> ok", "İstanbul, a.b,c.\" Don'T. é, x.y.Z", "<|STARTOFTEXT|>", "x" * 700, "word " * 9000]
 
 
 @pytest.fixture(scope="module")

@@ -79,6 +79,7 @@ class Filter:
 
     def count(self, h: np.ndarray) -> np.ndarray:
         """Estimated counts: 0 or the middle of the doubling that the true count lies in."""
+        h, back = np.unique(h, return_inverse=True)
         found, at, level = np.zeros(len(h)), np.arange(len(h)), 1
         while len(at):
             for probe in range(PROBES):
@@ -86,7 +87,7 @@ class Filter:
                 at = at[(self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
             found[at] = self.least * 2 ** (level - 0.5)
             level += 1
-        return found
+        return found[back]
 
 
 @dataclass
@@ -156,8 +157,7 @@ def train(docs: DataFrame, order: int = ORDER, keep: int = KEEP) -> tuple[Model,
                 gram = longer(gram, word, k)
             seen = np.zeros(len(gram), bool)
             inside = np.flatnonzero(position[n - 2 :] >= n - 2)
-            distinct, at = np.unique(gram[inside], return_inverse=True)
-            seen[inside] = (shared.value.count(distinct) > 0)[at]
+            seen[inside] = shared.value.count(gram[inside]) > 0
             full = np.flatnonzero(seen[:-1] & seen[1:] & (position[n - 1 :] >= n - 1))
             return _tally(longer(gram, word, n)[full])
 

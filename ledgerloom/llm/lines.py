@@ -22,6 +22,8 @@ end up empty.  Rows that share ``doc_id`` and text are one document.  Rows witho
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -54,13 +56,18 @@ class Lines:
         self.hash = hash_spans(self.data, self.start, self.end)
 
 
+def _numbers(data) -> np.ndarray:
+    """The eight bytes from every position on, as one number each."""
+    return np.ndarray(len(data) - SHINGLE + 1, "<u8", data, strides=(1,))
+
+
 def _windows(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(line index, shingle) of all shingles; shingles of eight bytes are numbers."""
     n = end - start - SHINGLE + 1
     of = np.repeat(np.arange(len(n)), n)
-    at = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n) + start[of]
-    words, q, shift = data.view("<u8"), at >> 3, ((at & 7) << 3).astype(np.uint64)
-    return of, (words[q] >> shift) | ((words[q + 1] << np.uint64(1)) << (np.uint64(63) - shift))
+    at = np.repeat(start - np.cumsum(n) + n, n)
+    at += np.arange(len(of))
+    return of, _numbers(data).copy()[at]
 
 
 def band_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -72,12 +79,13 @@ def band_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarra
     low = np.full(len(start) * bins, none)
     np.minimum.at(low, of * bins + (h % np.uint64(bins)).astype(np.int64), h)
     low = low.reshape(-1, bins)
-    empty = low == none
     filled, step = low.copy(), 0
-    while (open_ := filled == none).any():
+    line, place = np.nonzero(low == none)
+    while len(line):
         step += 1
-        lent = np.roll(np.where(empty, none, low), -step, axis=1)
-        filled[open_] = np.where(lent == none, none, mix(lent + np.uint64(step)))[open_]
+        lent = low[line, (place + step) % bins]
+        filled[line, place] = np.where(lent == none, none, mix(lent + np.uint64(step)))
+        line, place = line[lent == none], place[lent == none]
     key = np.zeros((len(start), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for r in range(ROWS):
         key = mix(key + filled[:, r::ROWS])
@@ -88,28 +96,40 @@ def _take_once(h: np.ndarray) -> np.ndarray:
     return np.unique(h, return_index=True)[1]
 
 
+@lru_cache(maxsize=4096)
+def _shingles(line: bytes) -> np.ndarray:
+    """The sorted distinct shingles of a line."""
+    ranked = np.sort(_numbers(line))
+    return ranked[np.append(True, ranked[1:] != ranked[:-1])]
+
+
 def similarity(a: bytes, b: bytes) -> float:
     """Exact Jaccard similarity of two lines' shingle sets."""
-    sets = []
-    for line in (a, b):
-        data = np.frombuffer(line, np.uint8)
-        sets.append(np.unique(np.lib.stride_tricks.sliding_window_view(data, SHINGLE).copy().view("<u8").ravel()))
-    shared = len(np.intersect1d(*sets, assume_unique=True))
-    return shared / (len(sets[0]) + len(sets[1]) - shared)
+    x, y = _shingles(a), _shingles(b)
+    shared = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
+    return shared / (len(x) + len(y) - shared)
 
 
-def _signatures(block: pa.RecordBatch, texts: list[bytes | None]) -> dict:
+def _survey(block: pa.RecordBatch, texts: list[bytes | None]) -> dict:
+    """The place of every line, with the bands of each distinct line of the block."""
     x = Lines(texts)
     at = _take_once(x.hash)
-    at = at[x.end[at] - x.start[at] >= SHINGLE]
-    keys = band_keys(x.data, x.start[at], x.end[at])
-    return {"h": np.repeat(x.hash[at], BANDS).view(np.int64), "band": keys.view(np.int64).ravel()}
-
-
-def link_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    at = np.sort(at[x.end[at] - x.start[at] >= SHINGLE])
+    size = np.zeros(len(x.hash) + 1, np.int32)
+    size[at + 1] = BANDS
+    keys = pa.array(band_keys(x.data, x.start[at], x.end[at]).view(np.int64).ravel())
+    return {
+        "doc_id": block.column("doc_id").take(pa.array(x.text)),
+        "number": x.number,
+        "h": x.hash.view(np.int64),
+        "bands": pa.ListArray.from_arrays(pa.array(np.cumsum(size, dtype=np.int32)), keys),
+    }
+
+
+def link_lines(docs: DataFrame, places: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Verified links ``(a, b)`` between the hashes of near-copies."""
     spark = docs.sparkSession
-    bands = save(map_texts(docs.select("text"), _signatures, "h long, band long"), "line_bands")
+    bands = places.select("h", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
     pairs = bands.join(ends, "band").select("h", F.explode(F.array("low", "high")).alias("other")).where("h != other")
     pairs = save(pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(), "line_pairs")
@@ -144,14 +164,11 @@ def link_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """(doc_id, drop): the lines ``{number, h}`` of each document that are copies
     or near-copies of an earlier line."""
-    groups = components(link_lines(docs, least), "line_links")
-
-    def places(block: pa.RecordBatch, texts: list[bytes | None]) -> dict:
-        x = Lines(texts)
-        return {"doc_id": block.column("doc_id").take(pa.array(x.text)), "number": x.number, "h": x.hash.view(np.int64)}
-
-    found = map_texts(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), places, "doc_id long, number int, h long")
-    found = save(found.join(groups, found.h == groups.node, "left").select("doc_id", "number", "h", F.coalesce("component", "h").alias("line")), "line_places")
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    places = save(map_texts(docs, _survey, "doc_id long, number int, h long, bands array<long>"), "line_places")
+    groups = components(link_lines(docs, places, least), "line_links")
+    found = places.select("doc_id", "number", "h")
+    found = save(found.join(groups, found.h == groups.node, "left").select("doc_id", "number", "h", F.coalesce("component", "h").alias("line")), "line_groups")
     first = found.groupBy("line").agg(F.min(F.struct("doc_id", "number", "h")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = found.join(first.select("line", "first"), "line").where(F.struct("doc_id", "number", "h") != F.col("first"))
     return later.groupBy("doc_id").agg(F.collect_set(F.struct("number", "h")).alias("drop"))

@@ -44,7 +44,8 @@ def to_decimal(c: Column | str) -> Column:
 
 def fixed_width_timestamp(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` text (23 characters); sub-millisecond digits dropped."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss.SSS")
+    text = _col(c).cast("timestamp_ntz").cast("string")  # no session time zone enters
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 3), 3, "0"))
 
 
 def epoch_micros(c: Column | str) -> Column:
@@ -53,7 +54,9 @@ def epoch_micros(c: Column | str) -> Column:
     Computed on the wall clock, so no session time zone (and no daylight-saving
     jump) enters the result.
     """
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c).cast("timestamp_ntz"))
+    stamp = _col(c).cast("timestamp_ntz")
+    minutes = F.datediff(stamp.cast("date"), F.lit(_EPOCH).cast("date")).cast("bigint") * 1440 + F.hour(stamp) * 60 + F.minute(stamp)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), stamp) * 1_000_000).cast("bigint")
 
 
 def millis_between(start: Column | str, end: Column | str) -> Column:

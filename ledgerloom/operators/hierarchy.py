@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerloom.functions.codes import code_eq
 from ledgerloom.operators.relational import latest_per_key
@@ -72,8 +73,10 @@ def inherit_rules(
     candidates = inherited.join(pairs, F.col("_node") == F.col("ancestor_id"), "inner").select(
         F.col("_desc").alias(node_col), *dims, *values, "_node_depth"
     )
-    deepest = latest_per_key(candidates, [node_col, *dims], "_node_depth")
-    survivors = deepest.join(direct.select(node_col, *dims).distinct(), [node_col, *dims], "left_anti")
+    # codes are compared without trailing blanks and returned as stored
+    keys = {f"_key_{d}": F.rtrim(d) if candidates.schema[d].dataType == StringType() else F.col(d) for d in dims}
+    deepest = latest_per_key(candidates.withColumns(keys), [node_col, *keys], "_node_depth")
+    survivors = deepest.join(direct.withColumns(keys).select(node_col, *keys).distinct(), [node_col, *keys], "left_anti")
     return direct.unionByName(survivors.select(*out_cols))
 
 

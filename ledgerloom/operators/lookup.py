@@ -47,8 +47,8 @@ def bounded_broadcast(
     yields at most ``rows_per_source_row`` lookup rows, that table's estimate
     times the factor (joins of derived frames inflate the lookup's own
     estimate, the source's stays exact), then a count of that table (one scan
-    stage, cheaper than computing the lookup); else a count of at most
-    ``max_rows + 1`` lookup rows.  A lookup that may be larger is returned
+    stage, cheaper than computing the lookup); else a count of the lookup.  Counts
+    send one row per task.  A lookup that may be larger is returned
     unhinted and Spark plans a shuffled join for it.
     """
     est = _estimated_bytes(lookup)
@@ -60,9 +60,9 @@ def bounded_broadcast(
         if src_est is not None and src_est * factor <= BROADCAST_MAX_ESTIMATE:
             return F.broadcast(lookup)
         limit = max_rows // factor
-        if bound_by.limit(limit + 1).count() <= limit:
+        if bound_by.count() <= limit:
             return F.broadcast(lookup)
-    n = lookup.limit(max_rows + 1).count()
+    n = lookup.count()
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codes import code_eq, code_in, code_ne_or_null, trimmed
 from ledgerloom.operators.ids import assign_ids
 from ledgerloom.operators.lookup import bounded_broadcast, flag_membership, lookup_effective
-from ledgerloom.operators.relational import latest_per_key
+from ledgerloom.operators.relational import empty_like, latest_per_key
 from ledgerloom.plans.channels import channel_lookups, classify
 from ledgerloom.plans.org import scope_books
 from ledgerloom.plans.params import DEFAULT_PARAMS, LoadParams
+from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
 from ledgerloom.sources.tables import read_table, stage_landing
 
 PREPARED_COLUMNS = [
@@ -62,7 +63,10 @@ def prepare(landing: DataFrame, book: DataFrame, params: LoadParams = DEFAULT_PA
         .distinct()
     )
     rows = clean_rows(landing, params.system)
-    override_key = F.when(code_in("src_book_id", params.suspense_books), trimmed("src_longnote_3"))
+    # rows outside a suspense book get a key of their own that matches no book, so that
+    # a shuffled join spreads them instead of sending every NULL key to one task
+    apart = F.concat(F.lit("\x00"), F.xxhash64("rss_trade_sk", "src_last_update_dt").cast("string"))
+    override_key = F.when(code_in("src_book_id", params.suspense_books), trimmed("src_longnote_3")).otherwise(apart)
     joined = rows.withColumn("_override_key", override_key).join(
         known, F.col("_override_key") == F.col("_known_book"), "left"
     )
@@ -450,3 +454,10 @@ SELECT p_book_id AS src_book_id, count(*) AS n_rows, count(DISTINCT rss_trade_sk
 FROM mapped2 WHERE m_type IS NULL AND m_product_id = 1 AND dated_pid IS NULL AND plain_pid IS NULL
 GROUP BY p_book_id
 """
+
+
+def empty_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load's output table as written before any row is loaded: no rows, and
+    the columns and types that every loaded row must fit."""
+    no_rows = empty_like(_lake(spark, data_dir))
+    return write_snapshot(shape(processed(no_rows, BatchInputs(spark, data_dir))), new_run_dir(spark, "empty_output") + "/output")

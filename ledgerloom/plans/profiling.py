@@ -12,16 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.scalars import epoch_micros
-from ledgerloom.operators.lookup import bounded_broadcast
-from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
 from ledgerloom.sources.tables import read_table
 
-#: Relative standard deviation of the distinct-count sketch (about 1%).
-DISTINCT_RSD = 0.01
-#: Books whose sketch estimate is at most this are counted exactly.  HLL++
-#: errs by far less than this factor below a few thousand, so every book with
-#: up to 100 distinct trades is in the exact set.
-EXACT_BELOW = 2000
+#: Binary logarithm of the sketch size: exact up to 16,384 distinct trades, about 1% off above.
+DISTINCT_LOG_SIZE = 14
 #: Rank accuracy of the quantile sketch: error at most n / accuracy ranks.
 QUANTILE_ACCURACY = 10_000
 #: Share of rows above which a book is a heavy hitter (between 4% and 5%).
@@ -31,21 +25,11 @@ SAMPLE_SEED = 42
 
 
 def approx_distinct_trades_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct trades per book: a HyperLogLog++ sketch, made exact
-    for small books by counting their (book, trade) pairs, which are few."""
+    """Estimated distinct trades per book from one theta sketch each, in one
+    scan; books below the sketch's size are counted exactly."""
     lake = read_table(spark, data_dir, "lake_landing").select("src_book_id", "rss_trade_sk")
-    sketch = lake.groupBy("src_book_id").agg(F.approx_count_distinct("rss_trade_sk", DISTINCT_RSD).alias("_est"))
-    # one row per book, written once so the exact pass and the final join reuse it
-    est = write_snapshot(sketch, new_run_dir(spark, "distinct_trades") + "/estimates")
-    small = bounded_broadcast(est.where(F.col("_est") <= EXACT_BELOW).select(F.col("src_book_id").alias("_sb")))
-    exact = (
-        lake.join(small, lake["src_book_id"].eqNullSafe(small["_sb"]), "left_semi")
-        .groupBy("src_book_id")
-        .agg(F.countDistinct("rss_trade_sk").alias("_exact"))
-        .withColumnRenamed("src_book_id", "_eb")
-    )
-    out = est.join(exact, est["src_book_id"].eqNullSafe(exact["_eb"]), "left")
-    return out.select("src_book_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("n_trades_est"))
+    sketch = lake.groupBy("src_book_id").agg(F.theta_sketch_agg("rss_trade_sk", DISTINCT_LOG_SIZE).alias("_s"))
+    return sketch.select("src_book_id", F.theta_sketch_estimate("_s").cast("double").alias("n_trades_est"))
 
 
 def approx_update_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +57,8 @@ def heavy_hitter_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_landing_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A seeded Bernoulli 1% sample of landing rows (same input, same sample)."""
-    lake = read_table(spark, data_dir, "lake_landing").select(
-        "rss_trade_sk", "src_system_cd", "src_last_update_dt", "message_id"
-    )
-    return lake.sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=SAMPLE_SEED)
+    """A 1% sample of landing rows, chosen by a seeded hash of each row's file and
+    position in it, so that it does not depend on how the files are split."""
+    place = F.xxhash64(F.lit(SAMPLE_SEED), "_metadata.file_name", "_metadata.row_index")
+    lake = read_table(spark, data_dir, "lake_landing").where(F.pmod(place, F.lit(1_000_000)) < SAMPLE_FRACTION * 1_000_000)
+    return lake.select("rss_trade_sk", "src_system_cd", "src_last_update_dt", "message_id")

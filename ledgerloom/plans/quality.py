@@ -24,9 +24,10 @@ _DAY_HOURS = 24.0
 
 
 def row_fingerprint(df: DataFrame) -> list:
-    """Two independent 64-bit hashes over every column (a 128-bit row
-    fingerprint; NULLs hash equal to NULLs)."""
-    cols = [F.col(c) for c in df.columns]
+    """Two independent 64-bit hashes over every column and which of them are NULL
+    (a 128-bit row fingerprint).  The hash functions skip NULLs, so without the
+    flags a value could move between two columns unnoticed."""
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     return [F.xxhash64(F.lit("a"), *cols).alias("_fp1"), F.xxhash64(F.lit("b"), *cols).alias("_fp2")]
 
 

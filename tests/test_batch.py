@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql(spark, sf_dir, duck, query, sql):
-    assert_same_bag(query(spark, sf_dir), duck, sql) > 0
+    assert assert_same_bag(query(spark, sf_dir), duck, sql) > 0
 
 
 def test_shape_output_rows_and_dense_ids(spark, sf_dir, duck):

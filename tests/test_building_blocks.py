@@ -22,7 +22,7 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, sf_dir, duck, name):
     sql = getattr(bb, name.upper() + "_SQL")
-    assert_same_bag(getattr(bb, name)(spark, sf_dir), duck, sql) > 0
+    assert assert_same_bag(getattr(bb, name)(spark, sf_dir), duck, sql) > 0
 
 
 def test_landing_union_keeps_every_row(spark, sf_dir):

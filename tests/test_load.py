@@ -41,7 +41,7 @@ def test_load_feed_batch_conforms_narrow_landing(spark, sf_dir, duck):
 
 
 def test_stage_landing_batch(spark, sf_dir, duck):
-    assert_same_bag(load.stage_landing_batch(spark, sf_dir), duck, load.STAGE_LANDING_BATCH_SQL) > 0
+    assert assert_same_bag(load.stage_landing_batch(spark, sf_dir), duck, load.STAGE_LANDING_BATCH_SQL) > 0
 
 
 def test_unknown_provider_and_missing_column_fail(spark, sf_dir):

@@ -23,6 +23,8 @@ from ledgerloom.operators.relational import update_where
 BROADCAST_MAX_ROWS = 1_000_000
 #: Planner size estimate (bytes) under which a lookup is broadcast without counting.
 BROADCAST_MAX_ESTIMATE = 8 * 1024 * 1024
+#: Sizes of calendar blocks (1, 2, 4, ... days) that together span all dates.
+CALENDAR_SIZES = 22
 
 
 def _estimated_bytes(df: DataFrame) -> int | None:
@@ -155,27 +157,37 @@ def effective_segments(
     """Cut each key's validity intervals ``[start, end)`` into disjoint segments.
 
     Every boundary of a key starts a segment; each segment carries the smallest
-    ``value`` (and the number) of the lookup rows covering it, so a point in
-    time falls in at most one segment.  Rows with a NULL bound or an empty
-    interval cover nothing.  Built on the lookup alone (reference data), so
-    the per-key window runs over bounded groups.
+    ``value`` (and the number) of the lookup rows covering it, so a day falls in
+    at most one segment.  Rows with a NULL bound or an empty interval cover
+    nothing.  ``start`` and ``end`` are dates.
+
+    Intervals are not compared with segments one by one.  Each interval is cut
+    into calendar blocks of 1, 2, 4, ... days, at most two of a size, and each
+    segment looks up the one block of every size that holds its first day.  The
+    work grows with the number of intervals, not its square.
     """
     valid = lookup.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) < F.col(end))).select(
         F.col(key).alias("_sk"), F.col(start).alias("_ss"), F.col(end).alias("_se"), F.col(value).alias("_sv")
     )
-    bounds = valid.select("_sk", F.col("_ss").alias("_b")).unionByName(valid.select("_sk", F.col("_se").alias("_b")))
-    bounds = bounds.distinct()
+    sizes = F.explode(F.sequence(F.lit(0), F.lit(CALENDAR_SIZES - 1))).alias("_size")
+    lo = F.expr("shiftright(unix_date(_ss) + shiftleft(1, _size) - 1, _size)")
+    hi = F.expr("shiftright(unix_date(_se), _size)")
+    blocks = (
+        valid.select("*", sizes).select("_sk", "_size", "_sv", lo.alias("_lo"), hi.alias("_hi"))
+        .where(F.col("_lo") < F.col("_hi"))
+        .select("_sk", "_size", "_sv", F.explode(F.array_compact(F.array(
+            F.when(F.col("_lo") % 2 != 0, F.col("_lo")), F.when(F.col("_hi") % 2 != 0, F.col("_hi") - 1)
+        ))).alias("_block"))
+        .groupBy("_sk", "_size", "_block").agg(F.min("_sv").alias("_sv"), F.count(F.lit(1)).alias("_n"))
+    )
+    bounds = valid.select("_sk", F.explode(F.array("_ss", "_se")).alias("_b")).distinct()
     nxt = Window.partitionBy("_sk").orderBy("_b")
     segs = bounds.withColumn("_b_end", F.lead("_b").over(nxt)).where(F.col("_b_end").isNotNull())
-    covered = segs.join(
-        valid.withColumnRenamed("_sk", "_vk"),
-        (F.col("_sk") == F.col("_vk")) & (F.col("_ss") <= F.col("_b")) & (F.col("_b_end") <= F.col("_se")),
-        "inner",
-    )
+    probes = segs.select("*", sizes).withColumn("_block", F.expr("shiftright(unix_date(_b), _size)"))
     aggs = [F.min("_sv").alias(out)]
     if count_out:
-        aggs.append(F.count(F.lit(1)).alias(count_out))
-    return covered.groupBy("_sk", "_b", "_b_end").agg(*aggs).select(
+        aggs.append(F.sum("_n").alias(count_out))
+    return probes.join(blocks, ["_sk", "_size", "_block"]).groupBy("_sk", "_b", "_b_end").agg(*aggs).select(
         F.col("_sk").alias("_seg_key"), F.col("_b").alias("_seg_start"), F.col("_b_end").alias("_seg_end"),
         out, *([count_out] if count_out else []),
     )

@@ -43,6 +43,31 @@ OUTPUT_COLUMNS = [
     "grid_info",
 ]
 
+#: Columns of the whole output table: those of the load's rows and those that later pricing steps fill.
+OUTPUT_TABLE_COLUMNS = """
+id rss_trade_sk src_book_id src_ccy_cd src_settlement_ccy src_e_trade_ind extract_dt src_client_id src_client_nm
+src_coverage_salesperson_id src_last_update_dt src_revenue_grid_amt src_security_id src_system_cd src_trade_id
+src_trade_status_cd src_trade_type src_trade_dt src_trade_price_amt src_trade_qty src_legal_entity src_risk_cd error_cd
+src_comment src_longnote_3 revenue_grid_amt_orig grid_info src_num_dealers haircut_multiplier haircut_value
+position_multiplier position_value pre_repricing_adj_src_revenue_grid_amt pre_repricing_adj_grid_info
+pre_repricing_adj_src_revenue_sp_markup_amt pre_repricing_adj_src_revenue_ni_amt pre_repricing_adj_src_trader_value
+grid_after_haircut other_haircut_multiplier risk_code_multiplier_not_axe risk_code_multiplier_axe position_multiplier_axe
+src_provider src_product_id mapping_type rss_product_id src_book_legal_entity trade_ind_category is_processed_trade
+src_competitive_flag src_pre_num_dealers message_id src_gtm_trade_id src_is_processed_trade
+""".split()
+
+#: Types of the columns that the load adds; the others keep the landing's.
+ADDED_COLUMNS = {
+    **dict.fromkeys(["id", "rss_product_id"], "bigint"),
+    **dict.fromkeys(["src_settlement_ccy", "grid_info", "pre_repricing_adj_grid_info", "src_product_id", "mapping_type",
+                     "src_book_legal_entity", "trade_ind_category", "src_is_processed_trade"], "string"),
+    **dict.fromkeys(["revenue_grid_amt_orig", "haircut_multiplier", "haircut_value", "position_multiplier", "position_value",
+                     "pre_repricing_adj_src_revenue_grid_amt", "pre_repricing_adj_src_revenue_sp_markup_amt",
+                     "pre_repricing_adj_src_revenue_ni_amt", "pre_repricing_adj_src_trader_value", "grid_after_haircut",
+                     "other_haircut_multiplier", "risk_code_multiplier_not_axe", "risk_code_multiplier_axe",
+                     "position_multiplier_axe"], "decimal(20,6)"),
+}
+
 
 def clean_rows(landing: DataFrame, system: str) -> DataFrame:
     """Error-free rows of one system (provider does not filter)."""
@@ -149,7 +174,7 @@ def map_products_frame(
                                   "_dated_product")
 
     plain_best = plain.groupBy(F.col("_xk").alias("_pk")).agg(F.min("_xp").alias("_plain_product"))
-    with_plain = with_dated.join(plain_best, book_key == F.col("_pk"), "left")
+    with_plain = with_dated.join(bounded_broadcast(plain_best, bound_by=xref), book_key == F.col("_pk"), "left")
 
     bdr, note_hit = F.col("_m_bdr"), F.col("_nb").isNotNull()
     dated_hit, plain_hit = F.col("_dated_product").isNotNull(), F.col("_plain_product").isNotNull()
@@ -211,15 +236,15 @@ def label(batch: DataFrame, product: DataFrame, params: LoadParams = DEFAULT_PAR
     return j.withColumn("grid_info", info.cast("string")).drop("_lp", "_l1")
 
 
-def shape(batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
-    """The warehouse output layout with a dense ``id`` 1..n."""
+def warehouse_rows(batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """The warehouse output layout, not numbered yet."""
     recode = (
         F.coalesce(code_eq("src_risk_cd", "NR"), F.lit(False))
         & (F.col("src_trade_dt") >= F.lit(params.risk_recode_cutover))
         & F.coalesce(F.col("src_comment").startswith(params.risk_recode_prefix), F.lit(False))
     )
     cpty = F.coalesce(code_eq("src_provider", params.cpty_entity_provider), F.lit(False))
-    shaped = batch.select(
+    return batch.select(
         "rss_trade_sk", "src_trade_id", "src_last_update_dt", "src_trade_dt", "src_book_id", "src_product_id",
         "mapping_type", "rss_product_id", "src_e_trade_ind", "trade_ind_category",
         F.when(recode, F.lit("NR-INVALID")).otherwise(F.col("src_risk_cd")).alias("src_risk_cd"),
@@ -231,7 +256,11 @@ def shape(batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
         F.col("src_revenue_grid_amt").alias("revenue_grid_amt_orig"),
         "grid_info",
     )
-    return assign_ids(shaped).select(*OUTPUT_COLUMNS)
+
+
+def shape(batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """The warehouse output layout with a dense ``id`` 1..n."""
+    return assign_ids(warehouse_rows(batch, params)).select(*OUTPUT_COLUMNS)
 
 
 class BatchInputs:
@@ -340,7 +369,7 @@ WHERE rtrim(b.src_system_cd) = 'MAIN' AND NOT starts_with(b.src_book_id, 'ZZ')
               JOIN org_unit r ON m.parent_unit_id = r.unit_id
               WHERE t.unit_id = b.transit_number AND r.unit_id IN (71001, 71002, 71003) AND r.rollup_level = 7)"""
 
-_MAPPED_CTE = f"""
+MAPPED_CTE = f"""
 {_PREPARED_CTE},
 scope AS (SELECT DISTINCT rtrim(src_book_id) AS b FROM ({_SCOPE})),
 q AS (SELECT rtrim(src_trade_id) AS t, note, src_last_update_dt FROM trade_exception
@@ -372,7 +401,7 @@ mapped2 AS (
 """
 
 MAP_PRODUCTS_SQL = f"""
-WITH {_MAPPED_CTE}
+WITH {MAPPED_CTE}
 SELECT rss_trade_sk, src_last_update_dt, p_book_id AS src_book_id, m_src_product_id AS src_product_id,
        m_type AS mapping_type, m_product_id AS rss_product_id
 FROM mapped2
@@ -386,8 +415,8 @@ UNION SELECT 'E', src_e_trade_ind, 'N' FROM e
 UNION SELECT 'E', src_e_trade_ind, 'Y' FROM e WHERE rtrim(processed_trade) = 'N'
 """
 
-_CLASSIFIED_CTE = f"""
-{_MAPPED_CTE},
+CLASSIFIED_CTE = f"""
+{MAPPED_CTE},
 ch AS (SELECT * FROM echannel WHERE rtrim(src_system_cd) = 'MAIN'),
 e AS (SELECT * FROM ch WHERE rtrim(e_trade_ind_category) IN ('Electronic (Sales)', 'Electronic (Trade Desk)')
       AND rtrim(src_e_trade_ind) NOT IN ('XDA', 'XDB')),
@@ -404,13 +433,13 @@ classified AS (
 """
 
 CLASSIFY_CHANNEL_SQL = f"""
-WITH {_CLASSIFIED_CTE}
+WITH {CLASSIFIED_CTE}
 SELECT rss_trade_sk, src_last_update_dt, p_channel AS src_e_trade_ind, is_processed_trade, c_category AS trade_ind_category
 FROM classified
 """
 
 _LABELED_CTE = f"""
-{_CLASSIFIED_CTE},
+{CLASSIFIED_CTE},
 roots AS (SELECT min(rss_product_id) AS lo, max(rss_product_id) AS hi FROM product WHERE product_hierarchy_depth = 1),
 labeled AS (
   SELECT c.*,
@@ -448,7 +477,7 @@ FROM labeled
 """
 
 UNMAPPED_BOOKS_REPORT_SQL = f"""
-WITH {_MAPPED_CTE}
+WITH {MAPPED_CTE}
 SELECT p_book_id AS src_book_id, count(*) AS n_rows, count(DISTINCT rss_trade_sk) AS n_trades,
        min(src_trade_dt) AS first_trade_dt, max(src_trade_dt) AS last_trade_dt
 FROM mapped2 WHERE m_type IS NULL AND m_product_id = 1 AND dated_pid IS NULL AND plain_pid IS NULL
@@ -459,5 +488,7 @@ GROUP BY p_book_id
 def empty_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load's output table as written before any row is loaded: no rows, and
     the columns and types that every loaded row must fit."""
-    no_rows = empty_like(_lake(spark, data_dir))
-    return write_snapshot(shape(processed(no_rows, BatchInputs(spark, data_dir))), new_run_dir(spark, "empty_output") + "/output")
+    landing = empty_like(_lake(spark, data_dir))
+    table = landing.select(*[F.lit(None).cast(ADDED_COLUMNS[c]).alias(c) if c in ADDED_COLUMNS else F.col(c)
+                             for c in OUTPUT_TABLE_COLUMNS])
+    return write_snapshot(table, new_run_dir(spark, "empty_output") + "/output")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.codes import code_eq
+from ledgerloom.functions.codes import code_eq, code_ne_or_null
 from ledgerloom.operators.history import restated_versions, rollback_history
 from ledgerloom.operators.intervals import overlapping_pairs
-from ledgerloom.plans.batch import clean_rows, counted_rows
+from ledgerloom.plans.batch import MAPPED_CTE, BatchInputs, clean_rows, counted_rows, processed
 from ledgerloom.plans.params import DEFAULT_PARAMS, LoadParams
-from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
+from ledgerloom.sources.snapshots import new_run_dir, publish_run, write_snapshot
 from ledgerloom.sources.tables import read_table, stage_landing
 
+HISTORY_COLUMNS = [
+    "rss_trade_id", "src_system_cd", "start_dt", "end_dt", "src_trade_dt", "is_current_ind", "src_book_id",
+    "rss_product_id", "src_trade_qty", "src_revenue_grid_amt",
+]
+
 
 def rolled_back(history: DataFrame, batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
     """History without the versions the batch restates (system-scoped)."""
@@ -28,6 +33,58 @@ def rollback_trade_history(spark: SparkSession, data_dir: str, params: LoadParam
     return write_snapshot(rolled_back(history, batch, params), path, code=-30)
 
 
+def added_versions(mapped: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """The history versions that product-mapped landing rows add, one for each trade and
+    update time.  Of several rows the latest extracted counts, then the greatest values.
+    Each version ends where the trade's next one starts."""
+    counted = mapped.where(code_ne_or_null("src_provider", params.excluded_provider))
+    quantity = F.coalesce("src_trade_qty", F.lit(0).cast("decimal(20,6)")).alias("src_trade_qty")
+    versions = counted.groupBy(F.col("rss_trade_sk").alias("rss_trade_id"), F.col("src_last_update_dt").alias("start_dt")).agg(
+        F.max(F.struct("extract_dt", "src_trade_dt", "src_book_id", "rss_product_id", quantity, "src_revenue_grid_amt")).alias("_v"))
+    ends = versions.withColumn("end_dt", F.lead("start_dt").over(Window.partitionBy("rss_trade_id").orderBy("start_dt")))
+    return ends.select("*", "_v.*").withColumns({
+        "src_system_cd": F.lit(params.system), "is_current_ind": F.when(F.col("end_dt").isNull(), "Y").otherwise("N"),
+    }).select(*HISTORY_COLUMNS)
+
+
+def updated_history(history: DataFrame, batch: DataFrame, mapped: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """History after a batch: restated versions removed, each trade's previous versions
+    closed at its first new one, the new ones added.  ``mapped`` is ``batch`` after product
+    mapping.  Applying the same batch again changes nothing."""
+    first = counted_rows(batch, params.system, params.excluded_provider).groupBy(F.col("rss_trade_sk").alias("_t")).agg(
+        F.min("src_last_update_dt").alias("_first"))
+    kept = rolled_back(history, batch, params).join(
+        first, code_eq("src_system_cd", params.system) & (F.col("rss_trade_id") == F.col("_t")), "left")
+    closes = F.col("_first").isNotNull()
+    open_later = closes & (F.col("end_dt").isNull() | (F.col("end_dt") > F.col("_first")))
+    closed = kept.withColumns({
+        "end_dt": F.when(open_later, F.col("_first")).otherwise(F.col("end_dt")),
+        "is_current_ind": F.when(closes, "N").otherwise(F.col("is_current_ind")),
+    })
+    return closed.select(*HISTORY_COLUMNS).unionByName(added_versions(mapped, params))
+
+
+def history_insert_after_rollback(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """Trade history brought up to date with the batch, published as a new snapshot.  A
+    failed write ends the run with -30 and leaves the history as it was."""
+    batch = stage_landing(spark, data_dir, params.provider)
+    mapped = processed(batch, BatchInputs(spark, data_dir), params, "map")
+    run_dir = new_run_dir(spark, "updated_history")
+    path = f"{run_dir}/trade_history"
+    written = write_snapshot(updated_history(read_table(spark, data_dir, "trade_history"), batch, mapped, params), path, code=-30)
+    publish_run(spark, run_dir, {"trade_history": path})
+    return written
+
+
+def count_restated(history: DataFrame, batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> dict[str, int]:
+    """How many versions the rollback removes because the batch holds one of the same time, or an earlier one."""
+    counted = counted_rows(batch, params.system, params.excluded_provider)
+    removed = restated_versions(history, counted, scope=code_eq("src_system_cd", params.system))
+    row = removed.agg(F.count_if(F.col("reason") == "same_time").alias("history_same_time_deleted"),
+                      F.count_if(F.col("reason") == "later").alias("history_later_deleted")).first()
+    return row.asDict()
+
+
 def restated_history_versions(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
     """The versions the rollback removes, with the reason and the trade's floor."""
     history = read_table(spark, data_dir, "trade_history")
@@ -89,6 +146,24 @@ WHERE NOT (rtrim(h.src_system_cd) = 'MAIN' AND h.start_dt IS NOT NULL AND EXISTS
   SELECT 1 FROM {_COUNTED} b WHERE b.rss_trade_sk = h.rss_trade_id AND b.src_last_update_dt < h.start_dt))
 """
 
+HISTORY_INSERT_AFTER_ROLLBACK_SQL = f"""
+WITH {MAPPED_CTE},
+c AS (SELECT *, coalesce(src_trade_qty, 0)::DECIMAL(20,6) AS qty FROM mapped2 WHERE src_provider IS NULL OR rtrim(src_provider) <> 'HOLD'),
+v AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY rss_trade_sk, src_last_update_dt ORDER BY extract_dt DESC,
+  src_trade_dt DESC NULLS LAST, p_book_id DESC NULLS LAST, m_product_id DESC NULLS LAST, qty DESC, src_revenue_grid_amt DESC NULLS LAST) = 1),
+f AS (SELECT rss_trade_sk AS t, min(src_last_update_dt) AS first_dt FROM c GROUP BY ALL),
+h AS ({ROLLBACK_TRADE_HISTORY_SQL})
+SELECT rss_trade_id, src_system_cd, start_dt, CASE WHEN t IS NULL THEN end_dt ELSE least(end_dt, first_dt) END AS end_dt, src_trade_dt,
+  CASE WHEN t IS NULL THEN is_current_ind ELSE 'N' END AS is_current_ind, src_book_id, rss_product_id, src_trade_qty, src_revenue_grid_amt
+FROM h LEFT JOIN f ON t = rss_trade_id AND rtrim(src_system_cd) = 'MAIN'
+UNION ALL
+SELECT rss_trade_sk, 'MAIN', src_last_update_dt, (SELECT min(w.src_last_update_dt) FROM v w WHERE w.rss_trade_sk = v.rss_trade_sk
+    AND w.src_last_update_dt > v.src_last_update_dt), src_trade_dt,
+  CASE WHEN EXISTS (SELECT 1 FROM v w WHERE w.rss_trade_sk = v.rss_trade_sk AND w.src_last_update_dt > v.src_last_update_dt) THEN 'N' ELSE 'Y' END,
+  p_book_id, m_product_id, qty, src_revenue_grid_amt
+FROM v
+"""
+
 RESTATED_HISTORY_VERSIONS_SQL = f"""
 WITH b AS {_COUNTED}
 SELECT h.rss_trade_id, h.start_dt, h.is_current_ind,

@@ -8,7 +8,7 @@ Steps, in order, each stopping the run with its code when it fails:
    staging: the conformed batch is snapshotted, so every later step reads the
    same rows;
 3. empty batch (-20);
-4. required dimension members (-39, -50, -60);
+4. required dimension members (-25, -39, -50, -60, -80);
 5. run-log reset of the extract (its slice only);
 6. history rollback, written as a new snapshot (-30 on failure);
 7. identity FX rates, written as a new snapshot (-70 / -75);
@@ -40,6 +40,7 @@ from ledgerloom.operators.gates import gate_row_count, step_metrics as step_metr
 from ledgerloom.operators.history import restated_versions
 from ledgerloom.plans import controls
 from ledgerloom.plans.batch import (
+    MAPPED_CTE,
     OUTPUT_COLUMNS,
     BatchInputs,
     counted_rows,
@@ -47,12 +48,20 @@ from ledgerloom.plans.batch import (
     shape,
 )
 from ledgerloom.plans.grids import build_grids, write_grids
-from ledgerloom.plans.history import rolled_back
+from ledgerloom.plans.history import count_restated, rolled_back
 from ledgerloom.plans.params import DEFAULT_PARAMS, LoadParams
 from ledgerloom.sources.snapshots import SnapshotWriteError, new_run_dir, publish_run, stage_table, write_snapshot
 from ledgerloom.sources.tables import read_table, stage_landing
 
 
+class LoadStopped(RuntimeError):
+    """A gate stopped the run with ``code``."""
+
+    def __init__(self, message: str, code: int):
+        super().__init__(message)
+        self.code = code
+
+
 @dataclass
 class LoadResult:
     """Outcome of one run: ``code`` 0 and ``passed`` when the output was published."""
@@ -78,13 +87,15 @@ def _empty_output(spark: SparkSession) -> DataFrame:
 
 
 def load_batch(
-    spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS, run_log: DataFrame | None = None
+    spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS, run_log: DataFrame | None = None,
+    members: DataFrame | None = None,
 ) -> LoadResult:
     """Run the whole load; see the module docstring for the steps.
 
     ``run_log`` is the existing run log (extract_id, type, code, message); the
     load writes it to the run's folder with the extract's slice reset.  Without
-    one the log starts empty.
+    one the log starts empty.  ``members`` (member_id, member_nm) holds securities and
+    salespeople; with it, a missing unknown member stops the run with -25 or -80.
     """
     run_dir = new_run_dir(spark, f"load_{params.provider.lower()}")
     steps: list[tuple[str, bool, int]] = []
@@ -121,7 +132,7 @@ def load_batch(
 
     product = read_table(spark, data_dir, "product")
     fx_rate = read_table(spark, data_dir, "fx_rate")
-    members = required_members_gate(controls.member_specs(product, fx_rate, None)).where(~F.col("passed")).first()
+    members = required_members_gate(controls.member_specs(product, fx_rate, members)).where(~F.col("passed")).first()
     if members is not None:
         return stop("required_members", members["code"])
     mark("required_members")
@@ -144,9 +155,10 @@ def load_batch(
 
     # the four writes depend only on the staged batch and reference tables, so
     # they run as concurrent Spark jobs; nothing is published unless all succeed
+    history = read_table(spark, data_dir, "trade_history")
     writes = [
         ("rollback_history", lambda: write_snapshot(
-            rolled_back(read_table(spark, data_dir, "trade_history"), batch, params),
+            rolled_back(history, batch, params),
             tables["trade_history"], code=controls.CODE_HISTORY_WRITE)),
         ("ensure_identity_rates", lambda: controls.ensure_rates(fx_rate, tables["fx_rate"], params)),
         ("build_grids", lambda: write_grids(grids, f"{run_dir}/grids")),
@@ -172,7 +184,7 @@ def load_batch(
     for name, _ in writes:
         steps.append((name, True, 0))
     output = results["shape_output"]
-    metrics = {k: int(v) for k, v in observation.get.items()}
+    metrics = {k: int(v) for k, v in observation.get.items()} | count_restated(history, batch, params)
     clock[0] = time.perf_counter()
 
     publish_run(spark, run_dir, tables)
@@ -204,9 +216,13 @@ def load_feed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_landing_batch(spark: SparkSession, data_dir: str, provider: str = "FEED") -> DataFrame:
-    """The provider's landing in the wide layout, staged as the run's snapshot."""
+    """The provider's landing in the wide layout, staged as the run's snapshot.  An
+    empty batch stops the run with -20."""
     path = new_run_dir(spark, "staged_batch") + "/batch"
-    return stage_table(stage_landing(spark, data_dir, provider), "landing_batch", path)
+    staged = stage_table(stage_landing(spark, data_dir, provider), "landing_batch", path)
+    if staged.isEmpty():
+        raise LoadStopped("the staged batch is empty", controls.CODE_EMPTY_BATCH)
+    return staged
 
 
 def gated_grid_load(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
@@ -274,10 +290,8 @@ _COUNTED = """(SELECT * FROM lake_landing WHERE rtrim(error_cd) = '0' AND rtrim(
 
 
 def _step_metrics_sql() -> str:
-    from ledgerloom.plans.batch import _MAPPED_CTE
-
     return f"""
-WITH {_MAPPED_CTE},
+WITH {MAPPED_CTE},
 b AS {_COUNTED},
 h AS (SELECT * FROM trade_history WHERE rtrim(src_system_cd) = 'MAIN'),
 same_del AS (SELECT count(*) AS n FROM h WHERE EXISTS (SELECT 1 FROM b WHERE b.rss_trade_sk = h.rss_trade_id

@@ -10,7 +10,8 @@ a join of the rows with one small table per level.
 
 ``revenue_outliers`` flags rows whose grid revenue is far from their peers'
 (same book, product and size band) by a robust z-score: the distance from the
-group median in units of the median absolute deviation.  Medians come from
+group median in units of the median absolute deviation.  Where a group is too
+small, wider groups stand in, so every row is judged.  Medians come from
 mergeable quantile sketches, so a dominant book is summarised map-side.
 """
 
@@ -28,10 +29,14 @@ from ledgerloom.sources.tables import read_table, stage_landing
 
 #: Length of the book-code prefix that names a book family (desk / asset class).
 BOOK_FAMILY_LEN = 3
-#: Robust z-score above which a revenue is flagged, and the smallest peer group judged.
+#: Robust z-score above which a revenue is flagged.
 OUTLIER_Z = 3.5
-MIN_PEERS = 5
-_MAD_SCALE = 0.6745
+#: Peers are trades alike in these; with fewer than ``MIN_PEERS`` of them, a wider group decides.
+PEER_KEYS, MIN_PEERS = ["src_book_id", "rss_product_id", "size_band"], 5
+#: Steps in which a group's distribution is summarised.
+QUANTILES = 200
+#: Median and mean absolute deviation of a normal distribution, as factors to its standard deviation.
+_MAD_SCALE, _MEAN_AD_SCALE = 0.6745, 0.7979
 
 
 def _features() -> list[tuple[str, Column]]:
@@ -140,32 +145,56 @@ def size_band(qty: Column) -> Column:
     return F.when(a > 0, F.floor(F.log10(a)).cast("int"))
 
 
-def revenue_outliers(batch: DataFrame, history: DataFrame, system: str = DEFAULT_PARAMS.system) -> DataFrame:
-    """Rows whose revenue is a robust outlier within (book, product, size band)."""
+def peer_statistics(rows: DataFrame) -> DataFrame:
+    """For each (book, product, size band): the median of ``_amt``, its spread and the number
+    of peers, taken from the narrowest of these groups with enough peers: the group itself,
+    all books, all products of that size, everything.
+
+    Each row counts once for each width, in one partial aggregation.  The spread comes from
+    the same quantiles as the median: their median absolute deviation, or the mean one
+    where over half of the values are equal.
+    """
+    book, product, size = (F.col(c) for c in PEER_KEYS)
+    nothing = [F.lit(None).cast(rows.schema[c].dataType) for c in PEER_KEYS]
+    widths = [(book, product, size), (nothing[0], product, size), (nothing[0], nothing[1], size), tuple(nothing)]
+    groups = [F.struct(F.lit(i).alias("width"), *[c.alias(k) for c, k in zip(w, PEER_KEYS)]) for i, w in enumerate(widths)]
+    marks = [i / QUANTILES for i in range(QUANTILES + 1)]
+    q, mid = F.col("_q"), QUANTILES // 2
+    away = F.transform(q, lambda x: F.abs(x - q[mid]))
+    mean = F.aggregate(away, F.lit(0.0), lambda total, x: total + x) / (QUANTILES + 1)
+    stats = rows.where(F.col("_amt").isNotNull()).select("_amt", F.explode(F.array(*groups)).alias("_g")).groupBy("_g").agg(
+        F.percentile_approx("_amt", marks, 10_000).alias("_q"), F.count(F.lit(1)).alias("n_peers")
+    ).select("_g", "n_peers", q[mid].alias("group_median"), F.array_sort(away)[mid].alias("group_mad"), mean.alias("group_mean_ad"))
+    stats = write_snapshot(stats, new_run_dir(rows.sparkSession, "peer_statistics") + "/groups")
+
+    found = stats.where(F.col("_g.width") == 0).select(F.col("_g").alias("_own"), F.struct("*").alias("_s0"))
+    for i, width in enumerate(groups[1:], 1):
+        wider = stats.where(F.col("_g.width") == i).select(F.col("_g").alias(f"_g{i}"), F.struct("*").alias(f"_s{i}"))
+        found = found.select("*", "_own.*").join(bounded_broadcast(wider), width == F.col(f"_g{i}")).drop("width", *PEER_KEYS)
+    enough = [F.when(F.col(f"_s{i}.n_peers") >= MIN_PEERS, F.col(f"_s{i}")) for i in range(len(groups))]
+    best = found.select("_own", F.coalesce(*enough, F.col(f"_s{len(groups) - 1}")).alias("_best"))
+    return best.select("_own", F.col("_best._g.width").alias("peer_width"), "_best.n_peers", "_best.group_median",
+                       "_best.group_mad", "_best.group_mean_ad")
+
+
+def revenue_scores(batch: DataFrame, history: DataFrame, system: str = DEFAULT_PARAMS.system) -> DataFrame:
+    """Every row with revenue and its distance from its peers' median, ``robust_z``."""
     rows = batch.withColumn("size_band", size_band(F.col("src_trade_qty")))
     rows = rows.join(current_products(history, system), F.col("rss_trade_sk") == F.col("_ht"), "left").drop("_ht")
-    rows = rows.withColumn("_amt", F.col("src_revenue_grid_amt").cast("double"))
-    keys = ["src_book_id", "rss_product_id", "size_band"]
+    rows = rows.withColumn("_amt", F.col("src_revenue_grid_amt").cast("double")).where(F.col("_amt").isNotNull())
+    own = F.struct(F.lit(0).alias("width"), *PEER_KEYS)
+    scored = rows.join(bounded_broadcast(peer_statistics(rows.select("_amt", *PEER_KEYS))), own == F.col("_own"))
+    away = F.col("_amt") - F.col("group_median")
+    z = (F.when(F.col("group_mad") > 0, F.lit(_MAD_SCALE) * away / F.col("group_mad"))
+         .when(F.col("group_mean_ad") > 0, F.lit(_MEAN_AD_SCALE) * away / F.col("group_mean_ad")).otherwise(0.0))
+    return scored.withColumn("robust_z", z)
 
-    def back(df: DataFrame, stats: DataFrame, tag: str) -> DataFrame:
-        renamed = stats.select(*[F.col(k).alias(f"_{tag}_{k}") for k in keys],
-                               *[c for c in stats.columns if c not in keys])
-        cond = [F.col(k).eqNullSafe(F.col(f"_{tag}_{k}")) for k in keys]
-        return df.join(renamed, cond, "inner").drop(*[f"_{tag}_{k}" for k in keys])
 
-    med = rows.groupBy(*keys).agg(
-        F.percentile_approx("_amt", 0.5, 10_000).alias("group_median"), F.count("_amt").alias("n_peers")
-    )
-    with_med = back(rows, med, "m")
-    mad = with_med.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col("_amt") - F.col("group_median")), 0.5, 10_000).alias("group_mad")
-    )
-    scored = back(with_med, mad, "d")
-    z = F.lit(_MAD_SCALE) * (F.col("_amt") - F.col("group_median")) / F.col("group_mad")
-    scored = scored.withColumn("robust_z", F.when(F.col("group_mad") > 0, z))
-    flagged = scored.where((F.col("n_peers") >= MIN_PEERS) & (F.abs(F.col("robust_z")) > OUTLIER_Z))
-    return flagged.select("rss_trade_sk", "src_last_update_dt", "src_book_id", "rss_product_id", "size_band",
-                          "src_revenue_grid_amt", "group_median", "group_mad", "robust_z", "n_peers")
+def revenue_outliers(batch: DataFrame, history: DataFrame, system: str = DEFAULT_PARAMS.system) -> DataFrame:
+    """Rows whose revenue is far from that of trades in the same book, product and size band."""
+    return revenue_scores(batch, history, system).where(F.abs(F.col("robust_z")) > OUTLIER_Z).select(
+        "rss_trade_sk", "src_last_update_dt", *PEER_KEYS, "src_revenue_grid_amt", "group_median", "group_mad", "robust_z",
+        "n_peers", "peer_width")
 
 
 def detect_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

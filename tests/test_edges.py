@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.scalars import fixed_width_timestamp, millis_between
-from ledgerloom.plans import batch, profiling, quality
+from ledgerloom.operators.lookup import lookup_effective
+from ledgerloom.plans import batch, load, profiling, quality
 from ledgerloom.sources.tables import read_table
 
 
@@ -46,6 +48,25 @@ def test_rows_without_an_override_do_not_share_a_join_key(spark, sf_dir):
     assert "xxhash64" in plan
 
 
-def test_empty_output_table(spark, sf_dir):
+def test_empty_output_table_fits_every_loaded_row(spark, sf_dir):
     table = batch.empty_output(spark, sf_dir)
-    assert table.count() == 0 and table.schema == batch.shape_output(spark, sf_dir).schema
+    assert table.count() == 0 and table.columns == batch.OUTPUT_TABLE_COLUMNS
+    assert set(batch.shape_output(spark, sf_dir).dtypes) <= set(table.dtypes)
+
+
+def test_empty_batch_stops_staging(spark, sf_dir, tmp_path):
+    read_table(spark, sf_dir, "feed_landing").limit(0).write.parquet(f"{tmp_path}/feed_landing.parquet")
+    with pytest.raises(load.LoadStopped) as stopped:
+        load.stage_landing_batch(spark, str(tmp_path))
+    assert stopped.value.code == -20
+
+
+def test_a_code_with_very_many_intervals(spark):
+    starts = spark.range(100_000).select(F.lit("K").alias("k"), "id", F.date_add(F.lit(dt.date(1900, 1, 1)), (F.col("id") % 40_000).cast("int")).alias("s"))
+    lookup = starts.withColumn("e", F.date_add("s", 1000))
+    days = spark.createDataFrame([("K", dt.date(1950, 1, 1)), ("K", dt.date(2020, 1, 1)), ("L", dt.date(1950, 1, 1))], "key string, at date")
+    got = lookup_effective(days, F.col("key"), "at", lookup, "k", "s", "e", "id", "best", "n").collect()
+    want = {(r["key"], r["at"]): (r["m"], r["n"] or None) for r in days.join(
+        lookup, (F.col("key") == F.col("k")) & (F.col("s") <= F.col("at")) & (F.col("at") < F.col("e")), "left"
+    ).groupBy("key", "at").agg(F.min("id").alias("m"), F.count("id").alias("n")).collect()}
+    assert {(r["key"], r["at"]): (r["best"], r["n"]) for r in got} == want

@@ -30,7 +30,7 @@ def test_load_trade_batch_publishes_shape_output(spark, sf_dir, duck):
     assert_same_bag(rolled, duck, history.ROLLBACK_TRADE_HISTORY_SQL)
     observed = {r.step: r.rows_affected for r in load.step_metrics(spark, sf_dir).collect()}
     assert result.metrics == {k: observed[k] for k in result.metrics}
-    assert set(result.metrics) == {"map_bdr", "map_note", "map_plain_xref", "map_dated_xref"}
+    assert set(result.metrics) == set(observed)
 
 
 def test_load_feed_batch_conforms_narrow_landing(spark, sf_dir, duck):

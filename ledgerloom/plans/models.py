@@ -3,8 +3,8 @@
 ``suggest_products`` learns, from batch rows the mapping rules did map, which
 product each trade attribute points to, and proposes one for rows left on the
 default product.  It is a back-off frequency model: the most specific
-attribute seen in training decides (book, then security, then book family and
-currency, then book family, then the overall most frequent product).  Every
+attribute seen in training decides (the book, then the book's organisation
+unit, then the overall most frequent product).  Every
 level is a grouped count, so training is a partial aggregation and scoring is
 a join of the rows with one small table per level.
 
@@ -27,8 +27,6 @@ from ledgerloom.plans.params import DEFAULT_PARAMS
 from ledgerloom.sources.snapshots import new_run_dir, write_snapshot
 from ledgerloom.sources.tables import read_table, stage_landing
 
-#: Length of the book-code prefix that names a book family (desk / asset class).
-BOOK_FAMILY_LEN = 3
 #: Robust z-score above which a revenue is flagged.
 OUTLIER_Z = 3.5
 #: Peers are trades alike in these; with fewer than ``MIN_PEERS`` of them, a wider group decides.
@@ -40,20 +38,22 @@ _MAD_SCALE, _MEAN_AD_SCALE = 0.6745, 0.7979
 
 
 def _features() -> list[tuple[str, Column]]:
-    family = F.substring(trimmed("src_book_id"), 1, BOOK_FAMILY_LEN)
-    return [
-        ("book", trimmed("src_book_id")),
-        ("security", F.col("src_security_id").cast("string")),
-        ("family_ccy", F.concat_ws("|", family, trimmed("src_ccy_cd"))),
-        ("family", family),
-    ]
+    return [("book", trimmed("src_book_id")), ("unit", F.col("transit_number"))]
 
 
 def mapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batch rows after product mapping, with ``_mapped``: a rule assigned the product."""
-    df = processed(stage_landing(spark, data_dir, "DLAKE"), BatchInputs(spark, data_dir), stage="map")
-    mapped = F.col("mapping_type").isNotNull() | F.col("_m_dated") | F.col("_m_plain")
-    return df.withColumn("_mapped", mapped & F.col("rss_product_id").isNotNull())
+    """Batch rows after product mapping, with their book's organisation unit and
+    ``_mapped``: a rule assigned the product.  They are written once, since training
+    and scoring read them several times."""
+    inputs = BatchInputs(spark, data_dir)
+    df = processed(stage_landing(spark, data_dir, "DLAKE"), inputs, stage="map")
+    units = inputs.book.where(code_eq("src_system_cd", DEFAULT_PARAMS.system)).groupBy(trimmed("src_book_id").alias("_ub")).agg(
+        F.min("transit_number").alias("transit_number"))
+    df = df.join(bounded_broadcast(units, bound_by=inputs.book), trimmed("src_book_id") == F.col("_ub"), "left")
+    mapped = (F.col("mapping_type").isNotNull() | F.col("_m_dated") | F.col("_m_plain")) & F.col("rss_product_id").isNotNull()
+    rows = df.select("rss_trade_sk", "src_last_update_dt", "src_book_id", "src_security_id", "transit_number",
+                     "rss_product_id", mapped.alias("_mapped"))
+    return write_snapshot(rows, new_run_dir(spark, "mapped_rows") + "/rows")
 
 
 def train_product_model(train: DataFrame, model_dir: str | None = None) -> dict[str, DataFrame]:
@@ -121,10 +121,12 @@ def predict_product_for_unmapped(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
-def holdout_accuracy(spark: SparkSession, data_dir: str, test_share: int = 5) -> tuple[float, float]:
-    """(model accuracy, majority-class accuracy) on mapped rows held out by trade."""
+def holdout_accuracy(spark: SparkSession, data_dir: str, test_share: int = 5, by: str = "src_book_id") -> tuple[float, float]:
+    """(model accuracy, majority-class accuracy) on mapped rows held out by ``by``: whole
+    books, as most rows to suggest for are in books without a mapped trade, or
+    ``rss_trade_sk`` for new trades in known books."""
     rows = mapped_rows(spark, data_dir).where(F.col("_mapped"))
-    held = (F.abs(F.xxhash64("rss_trade_sk")) % 100) < F.lit(100 // test_share)
+    held = F.pmod(F.xxhash64(by), F.lit(test_share)) == 0
     train, test = rows.where(~held), rows.where(held)
     scored = score_products(test, train_product_model(train))
     acc = scored.agg(F.avg((F.col("suggested_product_id") == F.col("rss_product_id")).cast("double"))).first()[0]

@@ -10,7 +10,7 @@ from ledgerloom.sources.tables import read_table
 
 
 def test_product_model_beats_majority_on_held_out_trades(spark, sf_dir):
-    acc, base = models.holdout_accuracy(spark, sf_dir)
+    acc, base = models.holdout_accuracy(spark, sf_dir, by="rss_trade_sk")
     assert acc > base
 
 

@@ -9,11 +9,14 @@ at least 0.8.
 2. Four minima form a band, and eight bands bring lines of similarity 0.8 together
    in at least one band with a chance of 98 %, closer ones more surely.
 3. Within a band, every line is paired with the two lines at the ends of its hash
-   order, so a band of any size gives pairs in proportion to its lines.  Those ends
-   differ from band to band.
-4. Candidate pairs are verified by their exact Jaccard similarity.
-5. Links become components by distributed union-find, and the first line of each
-   component stays: the one in the document with the smallest ``doc_id``.
+   order, so a band of any size gives pairs in proportion to its lines.
+4. Candidate pairs are verified by their exact Jaccard similarity, and links become
+   components by distributed union-find.
+5. Lines of one band that are still in different components are compared with each
+   other, in blocks spread over tasks, so no link within a band is lost.  Near-copies,
+   which make bands large, are in one component by then and need no comparison.
+6. The first line of each component stays: the one in the document with the smallest
+   ``doc_id``.
 
 Null texts stay null, lines without a word stay where they are, and a document may
 end up empty.  Rows that share ``doc_id`` and text are one document.  Rows without a
@@ -29,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.shared import components, save, shield
+from ledgerloom.llm.shared import components, save, shield, stars
 from ledgerloom.llm.texts import Words, hash_spans, map_texts, mix
 from ledgerloom.sources.tables import read_table
 
@@ -38,6 +41,10 @@ BANDS, ROWS = 8, 4
 SIMILARITY = 0.8
 #: Bits of the table of candidate lines; a fuller table only lets more lines through to the join.
 SLOTS = 1 << 26
+#: Lines and bytes that a block should hold when lines of one band are compared.
+BLOCK_LINES, BLOCK_BYTES = 1_000, 4 << 20
+#: Shingles of longer lines are not remembered.
+SHORT = 4096
 
 
 class Lines:
@@ -96,16 +103,18 @@ def _take_once(h: np.ndarray) -> np.ndarray:
     return np.unique(h, return_index=True)[1]
 
 
-@lru_cache(maxsize=4096)
 def _shingles(line: bytes) -> np.ndarray:
     """The sorted distinct shingles of a line."""
     ranked = np.sort(_numbers(line))
     return ranked[np.append(True, ranked[1:] != ranked[:-1])]
 
 
+_remembered = lru_cache(maxsize=4096)(_shingles)
+
+
 def similarity(a: bytes, b: bytes) -> float:
     """Exact Jaccard similarity of two lines' shingle sets."""
-    x, y = _shingles(a), _shingles(b)
+    x, y = ((_remembered if len(s) <= SHORT else _shingles)(s) for s in (a, b))
     shared = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
     return shared / (len(x) + len(y) - shared)
 
@@ -126,12 +135,42 @@ def _survey(block: pa.RecordBatch, texts: list[bytes | None]) -> dict:
     }
 
 
-def link_lines(docs: DataFrame, places: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Verified links ``(a, b)`` between the hashes of near-copies."""
+def link_within_bands(members: DataFrame, lines: DataFrame, groups: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Verified links between lines ``(band, h)`` of one band that ``groups``
+    ``(node, component)`` does not connect yet.
+
+    A band is dealt into blocks, and every two blocks meet in one task, so no
+    task holds a whole band however large it is.
+    """
+    parts = members.join(groups, F.col("h") == F.col("node"), "left").select("band", "h", F.coalesce("component", "h").alias("part"))
+    parts = save(parts.join(lines.select("h", F.octet_length("line").alias("size")), "h"), "line_parts")
+    several = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"), F.sum("size").alias("size"))
+    several = several.where("p < q").select("band", F.ceil(F.greatest(F.col("n") / BLOCK_LINES, F.col("size") / BLOCK_BYTES)).alias("blocks"))
+    dealt = parts.drop("size").join(several, "band").withColumn("own", F.pmod(F.xxhash64("h"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(lines, "h")
+
+    def compare(task: pa.Table) -> pa.Table:
+        h, part, own = (task.column(c).to_numpy() for c in ("h", "part", "own"))
+        line = task.column("line").to_pylist()
+        meet = part[:, None] < part[None, :]
+        if own.min() < own.max():  # lines of one block meet where it is alone
+            meet &= own[:, None] != own[None, :]
+        found = [(i, j) for i, j in np.argwhere(meet).tolist() if similarity(line[i], line[j]) >= least]
+        i, j = np.array(found, np.int64).reshape(-1, 2).T
+        a, b = stars(h[i], h[j])
+        return pa.table({"a": a, "b": b})
+
+    pair = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
+    return dealt.select("band", *pair, "h", "part", "own", "line").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+
+
+def group_lines(docs: DataFrame, places: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``(node, component)`` for the hashes of all lines that have a near-copy."""
     spark = docs.sparkSession
     bands = places.select("h", F.explode("bands").alias("band"))
     ends = bands.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
-    pairs = bands.join(ends, "band").select("h", F.explode(F.array("low", "high")).alias("other")).where("h != other")
+    members = save(bands.join(ends, "band").distinct(), "line_bands")
+    pairs = members.select("h", F.explode(F.array("low", "high")).alias("other")).where("h != other")
     pairs = save(pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(), "line_pairs")
 
     slot = F.pmod(F.col("h"), F.lit(SLOTS))
@@ -158,7 +197,10 @@ def link_lines(docs: DataFrame, places: DataFrame, least: float = SIMILARITY) ->
             same = [similarity(x, y) >= least for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    groups = components(both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long"), "line_links")
+    inner = members.where("h != low AND h != high").select("band", "h")  # the ends have met every line
+    more = link_within_bands(inner, lines, groups, least)
+    return components(groups.toDF("a", "b").union(more), "line_links")
 
 
 def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -166,7 +208,7 @@ def repeated_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     or near-copies of an earlier line."""
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     places = save(map_texts(docs, _survey, "doc_id long, number int, h long, bands array<long>"), "line_places")
-    groups = components(link_lines(docs, places, least), "line_links")
+    groups = group_lines(docs, places, least)
     found = places.select("doc_id", "number", "h")
     found = save(found.join(groups, found.h == groups.node, "left").select("doc_id", "number", "h", F.coalesce("component", "h").alias("line")), "line_groups")
     first = found.groupBy("line").agg(F.min(F.struct("doc_id", "number", "h")).alias("first"), F.count("*").alias("n")).where("n > 1")

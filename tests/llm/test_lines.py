@@ -2,7 +2,11 @@ from __future__ import annotations
 
 import random
 
-from ledgerloom.llm.lines import clean_documents, drop_repeated_lines, keep_first_lines, similarity
+import pytest
+
+from ledgerloom.llm import lines as line_dedup
+from ledgerloom.llm.lines import clean_documents, drop_repeated_lines, keep_first_lines, link_within_bands, similarity
+from ledgerloom.llm.shared import components
 
 
 def plain_similarity(a, b):
@@ -44,6 +48,18 @@ def test_large_group_of_near_copies_keeps_one_line(spark, docs):
     assert sum(bool(t) for t in out) == 1
 
 
+@pytest.mark.parametrize("block", [1000, 3])
+def test_every_link_within_a_band_is_found(spark, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+    rng = random.Random(8)
+    texts = [x[:p] + "#" * (p > 0) + x[p + 1 :] for x in (sentence(rng, 20) for _ in range(12)) for p in (0, 30, 60)]
+    lines = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "h long, line binary")
+    members = lines.selectExpr("7L AS band", "h").union(lines.where("h < 2").selectExpr("8L", "h"))
+    known = spark.createDataFrame([(0, 0), (1, 0)], "node long, component long")
+    got = components(link_within_bands(members, lines, known).union(known), "test_links").collect()
+    assert {r["node"]: r["component"] for r in got} == {i: i - i % 3 for i in range(36)}
+
+
 def test_odd_rows(spark, docs):
     table = docs("same line here\nb", None, "", " \n ", "SAME line here").selectExpr("*", "'own' AS drop", "7 AS n_lines")
     out = keep_first_lines(spark, table, "")

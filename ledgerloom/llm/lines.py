@@ -4,10 +4,10 @@ Lines are compared without case and outer white space, as sets of shingles of
 eight bytes.  Two lines are near-copies if the Jaccard similarity of their sets is
 at least 0.8.
 
-1. Each distinct line gets a MinHash signature: one minimum for each of 32 bins of
+1. Each distinct line gets a MinHash signature: one minimum for each of 30 bins of
    shingle hashes, empty bins borrowing from their neighbours.
-2. Four minima form a band, and eight bands bring lines of similarity 0.8 together
-   in at least one band with a chance of 98 %, closer ones more surely.
+2. Three minima form a band, and ten bands bring lines of similarity 0.8 together
+   in at least one band with a chance of 99.9 %, closer ones more surely.
 3. Within a band, every line is paired with the two lines at the ends of its hash
    order, so a band of any size gives pairs in proportion to its lines.
 4. Candidate pairs are verified by their exact Jaccard similarity, and links become
@@ -37,7 +37,7 @@ from ledgerloom.llm.texts import Words, hash_spans, map_texts, mix
 from ledgerloom.sources.tables import read_table
 
 SHINGLE = 8
-BANDS, ROWS = 8, 4
+BANDS, ROWS = 10, 3
 SIMILARITY = 0.8
 #: Bits of the table of candidate lines; a fuller table only lets more lines through to the join.
 SLOTS = 1 << 26

@@ -25,6 +25,7 @@ end up empty.  Rows that share ``doc_id`` and text are one document.  Rows witho
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
@@ -45,6 +46,8 @@ SLOTS = 1 << 26
 BLOCK_LINES, BLOCK_BYTES = 1_000, 4 << 20
 #: Shingles of longer lines are not remembered.
 SHORT = 4096
+#: Entries of the table of lines and shingles that is filled at once.
+CELLS = 1 << 22
 
 
 class Lines:
@@ -112,9 +115,30 @@ def _shingles(line: bytes) -> np.ndarray:
 _remembered = lru_cache(maxsize=4096)(_shingles)
 
 
+def _shingle_sets(lines: Iterable[bytes]) -> list[np.ndarray]:
+    return [(_remembered if len(x) <= SHORT else _shingles)(x) for x in lines]
+
+
+def similarities(lines: list[bytes]) -> np.ndarray:
+    """Exact Jaccard similarity of every two of the lines' shingle sets."""
+    sets = _shingle_sets(lines)
+    size = np.array([len(x) for x in sets])
+    distinct, at = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(at, kind="stable")
+    at, of = at[order], np.repeat(np.arange(len(lines)), size)[order]
+    shared = np.zeros((len(lines), len(lines)))
+    step = min(len(distinct), max(1, CELLS // len(lines)))
+    for begin in range(0, len(distinct), step):
+        a, b = np.searchsorted(at, (begin, begin + step))
+        holds = np.zeros((len(lines), step), np.float32)
+        holds[of[a:b], at[a:b] - begin] = 1
+        shared += holds @ holds.T
+    return shared / (size[:, None] + size[None, :] - shared)
+
+
 def similarity(a: bytes, b: bytes) -> float:
     """Exact Jaccard similarity of two lines' shingle sets."""
-    x, y = ((_remembered if len(s) <= SHORT else _shingles)(s) for s in (a, b))
+    x, y = _shingle_sets((a, b))
     shared = np.count_nonzero(x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y)
     return shared / (len(x) + len(y) - shared)
 
@@ -151,12 +175,10 @@ def link_within_bands(members: DataFrame, lines: DataFrame, groups: DataFrame, l
 
     def compare(task: pa.Table) -> pa.Table:
         h, part, own = (task.column(c).to_numpy() for c in ("h", "part", "own"))
-        line = task.column("line").to_pylist()
         meet = part[:, None] < part[None, :]
         if own.min() < own.max():  # lines of one block meet where it is alone
             meet &= own[:, None] != own[None, :]
-        found = [(i, j) for i, j in np.argwhere(meet).tolist() if similarity(line[i], line[j]) >= least]
-        i, j = np.array(found, np.int64).reshape(-1, 2).T
+        i, j = np.nonzero(meet & (similarities(task.column("line").to_pylist()) >= least))
         a, b = stars(h[i], h[j])
         return pa.table({"a": a, "b": b})
 

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerloom.llm import lines as line_dedup
-from ledgerloom.llm.lines import clean_documents, drop_repeated_lines, keep_first_lines, link_within_bands, similarity
+from ledgerloom.llm.lines import clean_documents, drop_repeated_lines, keep_first_lines, link_within_bands, similarities, similarity
 from ledgerloom.llm.shared import components
 
 
@@ -18,6 +18,15 @@ def sentence(rng, n=40):
     return " ".join("".join(rng.choice("abcdefghijklm") for _ in range(5)) for _ in range(n))
 
 
+@pytest.mark.parametrize("cells", [1 << 22, 64])
+def test_similarities_of_many_lines_are_exact(monkeypatch, cells):
+    monkeypatch.setattr(line_dedup, "CELLS", cells)
+    rng = random.Random(4)
+    base = sentence(rng).encode()
+    texts = [base[: rng.randrange(8, len(base))] + sentence(rng, 2).encode() for _ in range(9)]
+    assert similarities(texts).tolist() == [[plain_similarity(a, b) for b in texts] for a in texts]
+
+
 def test_similarity_is_exact():
     rng = random.Random(3)
     for _ in range(50):

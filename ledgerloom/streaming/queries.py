@@ -2,21 +2,14 @@
 
 Each query reads a table as a stream (in any order, split into any batches),
 keeps its state in the checkpoint and returns the current result after
-processing everything available.  Counting and extreme values are built-in
-streaming aggregations; the latest note with tie resolution keeps a small
-custom state per trade with ``applyInPandasWithState``.
+processing everything available.  All state is kept by built-in streaming
+aggregations; the latest note of a trade is picked when the result is read.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.functions.codes import code_eq, code_ne_or_null, trimmed
 from ledgerloom.operators.gates import ready_verdict
@@ -91,53 +84,16 @@ def stream_extract_readiness(spark: SparkSession, data_dir: str, out_dir: str |
     return run_stream(spark, extract_readiness_stream(src), "stream_extract_readiness", ["source_system_code"], out_dir)
 
 
-# The per-trade state function runs in Python workers; ship it by value so
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-NOTE_STATE_SCHEMA = "latest_us long, notes array<string>"
-NOTE_OUTPUT_SCHEMA = "src_trade_id string, latest_dt timestamp_ntz, note string, n_tied bigint"
-
-
-def _latest_note_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep (latest time, distinct trimmed notes at that time) for one trade."""
-    latest, notes = (None, set())
-    if state.exists:
-        latest, stored = state.get
-        notes = set(stored)
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        stamps = pdf["src_last_update_dt"].astype("datetime64[us]").astype("int64")
-        top = int(stamps.max())
-        at_top = set(pdf.loc[stamps == top, "note"].tolist())
-        if latest is None or top > latest:
-            latest, notes = top, at_top
-        elif top == latest:
-            notes |= at_top
-    if latest is None:
-        return
-    state.update((latest, sorted(notes)))
-    yield pd.DataFrame(
-        {
-            "src_trade_id": [key[0]],
-            "latest_dt": [pd.Timestamp(latest, unit="us")],
-            "note": [min(notes)],
-            "n_tied": [len(notes)],
-        }
-    )
-
-
-def latest_exception_note_stream(exceptions: DataFrame) -> DataFrame:
+def exception_notes_stream(exceptions: DataFrame) -> DataFrame:
+    """Every override note of each trade and time, with its number of rows."""
     q = exceptions.where(
         code_eq("src_system_cd", DEFAULT_PARAMS.system)
         & code_eq("exception_type", DEFAULT_PARAMS.exception_type)
-        & F.col("note").isNotNull()
+        & F.col("src_last_update_dt").isNotNull()
         & (trimmed("note") != F.lit(""))
-    ).select(trimmed("src_trade_id").alias("src_trade_id"), trimmed("note").alias("note"), "src_last_update_dt")
-    return q.groupBy("src_trade_id").applyInPandasWithState(
-        _latest_note_state, NOTE_OUTPUT_SCHEMA, NOTE_STATE_SCHEMA, "Update", GroupStateTimeout.NoTimeout
     )
+    keys = [trimmed("src_trade_id").alias("src_trade_id"), F.col("src_last_update_dt"), trimmed("note").alias("note")]
+    return q.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def stream_latest_exception_note(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -145,7 +101,13 @@ def stream_latest_exception_note(spark: SparkSession, data_dir: str, out_dir: st
     """Each trade's latest override note as exceptions arrive; ties go to the smallest note."""
     src = read_stream(spark, data_dir, "trade_exception", source_dir=source_dir,
                       max_files_per_trigger=max_files_per_trigger)
-    return run_stream(spark, latest_exception_note_stream(src), "stream_latest_exception_note", ["src_trade_id"], out_dir)
+    notes = run_stream(spark, exception_notes_stream(src), "stream_latest_exception_note",
+                       ["src_trade_id", "src_last_update_dt", "note"], out_dir)
+    tied = notes.groupBy("src_trade_id", F.col("src_last_update_dt").alias("latest_dt")).agg(
+        F.min("note").alias("note"), F.count(F.lit(1)).alias("n_tied")
+    )
+    latest = tied.groupBy("src_trade_id").agg(F.max(F.struct("latest_dt", "note", "n_tied")).alias("_l"))
+    return latest.select("src_trade_id", "_l.*")
 
 
 STREAM_LATEST_TRADE_VERSION_SQL = """

@@ -110,15 +110,16 @@ def transitive_closure(
     edges: DataFrame,
     child: str = "unit_id",
     parent: str = "parent_unit_id",
+    ancestors: Sequence[int] | None = None,
 ) -> DataFrame:
     """(unit_id, ancestor_id, distance) for every ancestor reachable through
-    parent links, with the fewest steps.
+    parent links, with the fewest steps; with ``ancestors`` only for those.
 
-    Breadth-first and semi-naive: each round joins only the newest pairs with
-    the edges and keeps pairs not seen before, so every pair is found first at
-    its shortest distance and the loop ends when a round adds nothing (cycles
-    included).  Each round is checkpointed to the shared checkpoint folder so
-    the lineage stays one round deep.
+    Breadth-first from the ancestors down: each round joins only the newest
+    pairs with the edges and keeps pairs not seen before, so every pair is found
+    first at its shortest distance and the loop ends when a round adds nothing
+    (cycles included).  Each round's new pairs are checkpointed to the shared
+    checkpoint folder, so no round is computed twice.
     """
     from ledgerloom.sources.snapshots import ensure_checkpoint_dir
 
@@ -128,22 +129,21 @@ def transitive_closure(
         .where(F.col("_c").isNotNull() & F.col("_p").isNotNull())
         .distinct()
     )
-    closure = e.select(
+    top = e if ancestors is None else e.where(F.col("_p").isin(list(ancestors)))
+    closure = frontier = top.select(
         F.col("_c").alias("unit_id"), F.col("_p").alias("ancestor_id"), F.lit(1).alias("distance")
     ).checkpoint()
-    frontier = closure
     step = 1
     while True:
         step += 1
-        nxt = (
-            frontier.join(e, F.col("ancestor_id") == F.col("_c"), "inner")
-            .select("unit_id", F.col("_p").alias("ancestor_id"))
+        frontier = (
+            frontier.join(e, F.col("unit_id") == F.col("_p"), "inner")
+            .select(F.col("_c").alias("unit_id"), "ancestor_id")
             .distinct()
             .join(closure.select("unit_id", "ancestor_id"), ["unit_id", "ancestor_id"], "left_anti")
             .withColumn("distance", F.lit(step))
             .checkpoint()
         )
-        if nxt.isEmpty():
+        if frontier.isEmpty():
             return closure
-        closure = closure.unionByName(nxt).checkpoint()
-        frontier = nxt
+        closure = closure.unionByName(frontier)

@@ -86,7 +86,7 @@ def books_under_org_any_depth(
     excluded_prefix: str = DEFAULT_PARAMS.excluded_book_prefix,
 ) -> DataFrame:
     """Books whose transit lies anywhere below the roots, with the fewest steps."""
-    closure = org_unit_closure(spark, data_dir).where(F.col("ancestor_id").isin(list(roots)))
+    closure = transitive_closure(read_table(spark, data_dir, "org_unit"), ancestors=roots)
     books = system_books(read_table(spark, data_dir, "book"), system, excluded_prefix)
     joined = books.join(closure, F.col("transit_number") == F.col("unit_id"), "inner")
     return joined.groupBy("src_book_id").agg(F.min("distance").cast("int").alias("distance"))

@@ -1,11 +1,11 @@
 """Language-model scores from a log-frequency Bloom filter.
 
-Training documents are counted once per n-gram order.  An n-gram is kept if it
-makes up at least ``1 / keep`` of all training tokens, so at most ``keep`` are kept
-per order at any corpus size; longer n-grams are only counted where their parts
-were kept.  The filter stores each kept n-gram under levels 1, 2, 3, ..., one more
-for each doubling of its count.  Since levels halve in number, two entries per
-kept n-gram bound the filter, and it is broadcast.
+Training documents are counted once per n-gram order.  Every n-gram that occurs at
+least twice is kept, at any corpus size; longer n-grams are only counted where their
+parts were kept, which loses none.  The filter stores each kept n-gram under levels
+1, 2, 3, ..., one more for each doubling of its count.  It grows with the corpus, so
+it is split by hash into slices of bounded size.  Spark tasks build them, and they
+are broadcast one by one and probed one after another.
 
 A count is read back by probing level after level until one is missing.  The
 probability of a token mixes the relative frequencies of the n-grams that end in
@@ -13,7 +13,8 @@ it, each order weighted by the share of training text that its kept n-grams cove
 down to a unigram estimate that also covers unseen tokens.
 
 Next to this the exact add-one unigram score is given.  Counts of frequent words,
-bounded in the same way, travel with the filter; all other words are joined.
+each at least ``1 / keep`` of all tokens and so at most ``keep``, are broadcast; all
+other words are joined.
 
 Null texts are empty: one token, the end mark.  Repeated rows are scored each.
 With no training rows every token is unseen.
@@ -22,10 +23,11 @@ With no training rows every token is unseen.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ from ledgerloom.sources.tables import read_table
 
 ORDER, KEEP = 3, 1_000_000
 BITS_PER_ENTRY, PROBES = 12, 6
+#: Occurrences from which an n-gram is kept, and kept n-grams in a slice of the filter.
+LEAST, SLICE = 2, 4_000_000
+#: Slices of each order that a task keeps in memory; it loads others when it needs them.
+HELD = 4
 #: The token behind every text.
 END = np.uint64(0x5EED)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -90,23 +96,60 @@ class Filter:
         return found[back]
 
 
+@dataclass
+class Slices:
+    """The filter of one order: n-gram ``h`` is in slice ``h`` modulo their number."""
+
+    bits: list[Broadcast] = field(default_factory=list)
+
+    def count(self, h: np.ndarray) -> np.ndarray:
+        h, back = np.unique(h, return_inverse=True)
+        found, of = np.zeros(len(h)), h % np.uint64(max(1, len(self.bits)))
+        for i, part in enumerate(self.bits):
+            at = np.flatnonzero(of == i)
+            if len(at):
+                found[at] = Filter(np.frombuffer(part.value, np.uint8), LEAST).count(h[at])
+                if i >= HELD and getattr(part, "_path", None):
+                    vars(part).pop("_value", None)  # read again from its file next time
+        return found[back]
+
+
+def _slices(kept: DataFrame, many: int, entries: int, size: int) -> Slices:
+    """Build the filter of the n-grams ``(h, c)`` in Spark tasks, one for each slice."""
+    parts = math.ceil(many / size)
+    room = max(64, entries * BITS_PER_ENTRY // 8 // max(1, parts))
+
+    def build(table: pa.Table) -> pa.Table:
+        f = Filter(np.zeros(room, np.uint8), LEAST)
+        f.add(table["h"].to_numpy().view(np.uint64), table["c"].to_numpy().astype(float))
+        return pa.table({"slice": table["slice"][:1], "bits": pa.array([f.bits.tobytes()], pa.binary())})
+
+    # The remainder of the unsigned value, as in ``Slices.count``.
+    of = F.pmod(F.pmod("h", F.lit(parts)) + F.when(F.col("h") < 0, 2**64 % max(1, parts)).otherwise(0), F.lit(parts)).cast("int")
+    built = kept.select(of.alias("slice"), "h", "c").groupBy("slice").applyInArrow(build, "slice int, bits binary")
+    send = kept.sparkSession.sparkContext.broadcast
+    sent = {row["slice"]: send(bytes(row["bits"])) for row in built.toLocalIterator()} if parts else {}
+    return Slices([sent[i] if i in sent else send(bytes(64)) for i in range(parts)])
+
+
 @dataclass
 class Model:
-    """Token total and vocabulary, exact counts of frequent words, and the filter
-    with the share of training tokens that each order covers."""
+    """Token total and vocabulary, words that are not kept, exact counts of frequent
+    words, and the filter of each order with the share of training tokens it covers."""
 
     total: int = 0
     distinct: int = 0
+    single: int = 0
     words: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    filter: Filter = field(default_factory=Filter)
+    filters: list[Slices] = field(default_factory=list)
     covered: list[float] = field(default_factory=list)
 
     def log10(self, h: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Log probability of every token of the texts."""
-        seen = self.filter.count(h)
+        seen = self.filters[0].count(h) if self.filters else np.zeros(len(h))
         share = self.covered[0] if self.covered else 0.0
-        unseen = max(1, self.distinct - len(self.words)) + 1
+        unseen = max(1, self.single) + 1
         p = np.where(seen > 0, share * seen / max(1, self.total), (1 - share + 1 / (self.total + 1)) / unseen)
         position = np.arange(len(h)) - np.repeat(first[:-1], np.diff(first))
         gram, before = h, seen
@@ -114,7 +157,7 @@ class Model:
             gram = longer(gram, h, n)
             at = np.flatnonzero((before[:-1] > 0) & (before[1:] > 0) & (position[n - 1 :] >= n - 1))
             here = np.zeros(len(gram))
-            here[at] = self.filter.count(gram[at])
+            here[at] = self.filters[n - 1].count(gram[at])
             weight = self.covered[n - 1]
             ratio = np.divide(here, before[:-1], out=np.zeros(len(here)), where=before[:-1] > 0)
             known = before[:-1] > 0
@@ -129,25 +172,26 @@ def _tally(h: np.ndarray) -> dict:
     return {"h": h.view(np.int64), "n": n}
 
 
-def train(docs: DataFrame, order: int = ORDER, keep: int = KEEP) -> tuple[Model, DataFrame]:
+def train(docs: DataFrame, order: int = ORDER, keep: int = KEEP, size: int = SLICE) -> tuple[Model, DataFrame]:
     """The model of the texts in ``docs``, and the exact counts ``(h, c)`` of all words."""
     spark, model = docs.sparkSession, Model()
     words = save(map_texts(docs.select("text"), lambda block, texts: _tally(tokens(texts)[0]), "h long, n long").groupBy("h").agg(F.sum("n").alias("c")), "word_counts")
     model.total, model.distinct = (x or 0 for x in words.agg(F.sum("c"), F.count("*")).first())
-    least = max(2, math.ceil(model.total / keep))
-    model.filter = Filter(np.zeros(max(64, min(keep, model.total) * order * 2 * BITS_PER_ENTRY // 8), np.uint8), least)
-    counts = words
+    known = words.where(F.col("c") >= max(LEAST, math.ceil(model.total / keep))).toPandas()  # at most ``keep`` rows
+    h, c = known["h"].to_numpy(np.int64).view(np.uint64), known["c"].to_numpy(np.int64)
+    by = np.argsort(h)
+    model.words, model.counts = h[by], c[by]
+    kept = words.where(F.col("c") >= LEAST)
     for n in range(1, order + 1):
-        kept = counts.where(F.col("c") >= least).toPandas()  # at most ``keep`` rows
-        h, c = kept["h"].to_numpy(np.int64).view(np.uint64), kept["c"].to_numpy(np.int64)
-        model.filter.add(h, c.astype(float))
-        model.covered.append(float(c.sum()) / max(1, model.total))
+        levels = F.floor(F.log2(F.col("c") / LEAST)) + 1
+        many, entries, covered = (x or 0 for x in kept.agg(F.count("*"), F.sum(levels), F.sum("c")).first())
+        model.filters.append(_slices(kept, many, entries, size))
+        model.covered.append(covered / max(1, model.total))
         if n == 1:
-            by = np.argsort(h)
-            model.words, model.counts = h[by], c[by]
-        if n == order or not len(h):
+            model.single = model.distinct - many
+        if n == order or not many:
             break
-        shared = spark.sparkContext.broadcast(model.filter)
+        shared = model.filters[-1]
 
         def candidates(block, texts, n=n + 1, shared=shared):
             word, first = tokens(texts)
@@ -157,24 +201,26 @@ def train(docs: DataFrame, order: int = ORDER, keep: int = KEEP) -> tuple[Model,
                 gram = longer(gram, word, k)
             seen = np.zeros(len(gram), bool)
             inside = np.flatnonzero(position[n - 2 :] >= n - 2)
-            seen[inside] = shared.value.count(gram[inside]) > 0
+            seen[inside] = shared.count(gram[inside]) > 0
             full = np.flatnonzero(seen[:-1] & seen[1:] & (position[n - 1 :] >= n - 1))
             return _tally(longer(gram, word, n)[full])
 
         counts = map_texts(docs.select("text"), candidates, "h long, n long").groupBy("h").agg(F.sum("n").alias("c"))
+        kept = save(counts.where(F.col("c") >= LEAST), "ngram_counts")
     return model, words
 
 
 def score(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
     """Add token counts and both scores to ``(doc_id, held_out, text)``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts))
+    light = replace(model, words=model.words[:0], counts=model.counts[:0])
 
     def rate(block: pa.RecordBatch, texts: list[bytes | None]) -> dict:
-        m = shared.value
+        words, counts = shared.value
         h, first = tokens(texts)
         distinct, at = np.unique(h, return_inverse=True)
-        place = np.minimum(np.searchsorted(m.words, distinct), max(0, len(m.words) - 1))
-        c = np.where(m.words[place] == distinct, m.counts[place], 0) if len(m.words) else np.zeros(len(distinct), np.int64)
+        place = np.minimum(np.searchsorted(words, distinct), max(0, len(words) - 1))
+        c = np.where(words[place] == distinct, counts[place], 0) if len(words) else np.zeros(len(distinct), np.int64)
         count = c[at]
         rare = np.flatnonzero(count == 0)
         of = np.repeat(np.arange(len(texts)), np.diff(first))[rare]
@@ -187,7 +233,7 @@ def score(docs: DataFrame, model: Model, words: DataFrame) -> DataFrame:
             "n_tokens": np.diff(first),
             "known": sums(count > 0, first),
             "logs": sums(np.log10(count + 1), first),
-            "score": sums(m.log10(h, first), first),
+            "score": sums(light.log10(h, first), first),
             "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), entries),
         }
 

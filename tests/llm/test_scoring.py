@@ -63,6 +63,15 @@ def test_probabilities_of_the_next_word_add_up(spark):
     assert 0.5 < sum(10.0 ** model.log10(h, first)[[2, 6, 10, 14, 18]]) < 1.5  # counts are known within a doubling
 
 
+def test_rare_phrases_are_known_in_a_large_corpus_and_in_many_slices(spark):
+    docs = spark.createDataFrame([(1, "a b c d " * 500), (2, "p q r"), (3, "p q r")], "doc_id long, text string")
+    h, first = tokens([b"p q r", b"a b c d a b"])
+    one, many = (train(docs, keep=4, size=size)[0] for size in (100, 1))
+    assert [len(f.bits) for f in one.filters] == [1, 1, 1] and len(many.filters[0].bits) == 8
+    assert one.log10(h, first)[2] > math.log10(0.5)
+    assert np.allclose(one.log10(h, first), many.log10(h, first), atol=0.5)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, True, "x")], "doc_id long, held_out boolean, text string")
     model, words = train(docs.where("NOT held_out"))

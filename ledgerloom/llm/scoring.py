@@ -126,7 +126,7 @@ def _slices(kept: DataFrame, many: int, entries: int, size: int) -> Slices:
 
     # The remainder of the unsigned value, as in ``Slices.count``.
     of = F.pmod(F.pmod("h", F.lit(parts)) + F.when(F.col("h") < 0, 2**64 % max(1, parts)).otherwise(0), F.lit(parts)).cast("int")
-    built = kept.select(of.alias("slice"), "h", "c").groupBy("slice").applyInArrow(build, "slice int, bits binary")
+    built = save(kept.select(of.alias("slice"), "h", "c").groupBy("slice").applyInArrow(build, "slice int, bits binary"), "ngram_filter")
     send = kept.sparkSession.sparkContext.broadcast
     sent = {row["slice"]: send(bytes(row["bits"])) for row in built.toLocalIterator()} if parts else {}
     return Slices([sent[i] if i in sent else send(bytes(64)) for i in range(parts)])

@@ -25,6 +25,23 @@ def shield(df: DataFrame, *needed: str) -> tuple[DataFrame, list]:
     return df.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()]), [F.col(n).alias(c) for c, n in names.items()]
 
 
+def bit_table(hashes: DataFrame, slots: int) -> np.ndarray:
+    """A table of ``slots`` bits (a multiple of 64) with the bit of every value in the
+    column ``h`` set.  Its size is fixed, so it may be broadcast; a fuller table only
+    lets more values through.  :func:`in_table` looks values up."""
+    slot = F.pmod("h", F.lit(slots))
+    rows = hashes.select(slot.alias("s")).groupBy(F.shiftright("s", 6).alias("i")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(s & 63 AS INT))")).alias("w")).toPandas()
+    table = np.zeros(slots // 64, np.int64)
+    table[rows["i"].to_numpy(np.int64)] = rows["w"]
+    return table.view(np.uint64)
+
+
+def in_table(table: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Whether the bit of each unsigned value is set."""
+    s = h.view(np.int64) % (64 * len(table))
+    return ((table[s >> 6] >> (s & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
+
+
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Connected components of a task's own links: each linked value other than
     the smallest of its component, and that smallest value."""

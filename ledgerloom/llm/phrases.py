@@ -36,8 +36,8 @@ from ledgerloom.sources.tables import read_table
 LONGEST = 5
 #: Occurrences of a frequent phrase, and the phrases reported for each language.
 LEAST, BEST = 100, 2000
-#: Bytes of text in a shard, which a task mines in memory.
-SHARD_BYTES = 48 << 20
+#: Bytes of text in a shard, which a task mines in memory, and shards of a smaller corpus.
+SHARD_BYTES, SHARDS = 48 << 20, 20
 #: Bits of the table of candidates.
 SLOTS = 1 << 27
 
@@ -152,7 +152,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST, shard_bytes: int = SHA
     occurrences in their language; the empty phrase has the number of all words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shards = size // shard_bytes + 1
+    shards = max(SHARDS, size // shard_bytes + 1)
     found, known = [], None
     for sizes in ((1, 2), (3, 4, 5)):
         wanted = bit_table(candidates(texts, shards, sizes, least, known), SLOTS)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.gates import gate_extract_ready, gate_row_count
 from ledgerloom.plans import controls
-from ledgerloom.plans.batch import BatchInputs, processed, shape
+from ledgerloom.plans.batch import BatchInputs, processed, shape, stage_batch, working_rows
 from ledgerloom.plans.grids import build_grids, write_grids
 from ledgerloom.plans.history import count_restated, rolled_back
 from ledgerloom.plans.load import mapping_counts
@@ -41,7 +41,7 @@ def audited_load(
 
     @cache
     def batch() -> DataFrame:
-        return write_snapshot(stage_landing(spark, data_dir, params.provider), f"{run_dir}/batch")
+        return stage_batch(stage_landing(spark, data_dir, params.provider), f"{run_dir}/batch", params)
 
     @cache
     def member_gates() -> dict:
@@ -55,7 +55,7 @@ def audited_load(
     @cache
     def loaded() -> dict[str, int]:
         rules = Observation("mapping_rules")
-        rows = processed(batch(), BatchInputs(spark, data_dir), params).observe(rules, *mapping_counts())
+        rows = processed(working_rows(batch()), BatchInputs(spark, data_dir), params).observe(rules, *mapping_counts())
         written = write_snapshot(shape(rows, params), f"{run_dir}/output")
         return {**rules.get, "output": written.count()}
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq, code_in, code_ne_or_null, trimmed
-from ledgerloom.operators.ids import assign_ids
+from ledgerloom.operators.ids import assign_ids, number_rows
 from ledgerloom.operators.lookup import bounded_broadcast, flag_membership, lookup_effective
 from ledgerloom.operators.relational import empty_like, latest_per_key
 from ledgerloom.plans.channels import channel_lookups, classify
@@ -245,7 +245,7 @@ def warehouse_rows(batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> Dat
     )
     cpty = F.coalesce(code_eq("src_provider", params.cpty_entity_provider), F.lit(False))
     return batch.select(
-        "rss_trade_sk", "src_trade_id", "src_last_update_dt", "src_trade_dt", "src_book_id", "src_product_id",
+        *[c for c in batch.columns if c == "id"], "rss_trade_sk", "src_trade_id", "src_last_update_dt", "src_trade_dt", "src_book_id", "src_product_id",
         "mapping_type", "rss_product_id", "src_e_trade_ind", "trade_ind_category",
         F.when(recode, F.lit("NR-INVALID")).otherwise(F.col("src_risk_cd")).alias("src_risk_cd"),
         "src_ccy_cd",
@@ -259,8 +259,23 @@ def warehouse_rows(batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> Dat
 
 
 def shape(batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
-    """The warehouse output layout with a dense ``id`` 1..n."""
-    return assign_ids(warehouse_rows(batch, params)).select(*OUTPUT_COLUMNS)
+    """The warehouse output layout with a dense ``id`` 1..n.  Rows of :func:`working_rows`
+    keep the id they have; others are written once to be numbered."""
+    rows = warehouse_rows(batch, params)
+    return (rows if "id" in rows.columns else assign_ids(rows)).select(*OUTPUT_COLUMNS)
+
+
+def stage_batch(landing: DataFrame, path: str, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """Write the landing as the run's batch.  The rows that the load transforms (``in_load``)
+    get files of their own."""
+    in_load = code_eq("error_cd", "0") & code_eq("src_system_cd", params.system)
+    return write_snapshot(landing.withColumn("in_load", F.coalesce(in_load, F.lit(False))), path, partition_by=["in_load"])
+
+
+def working_rows(staged: DataFrame) -> DataFrame:
+    """The rows of a staged batch that the load transforms, with the dense ``id`` of their output
+    row.  No step adds or drops rows after this, so the output is written only once."""
+    return number_rows(staged.where("in_load"))
 
 
 class BatchInputs:

@@ -46,6 +46,8 @@ from ledgerloom.plans.batch import (
     counted_rows,
     processed,
     shape,
+    stage_batch,
+    working_rows,
 )
 from ledgerloom.plans.grids import build_grids, write_grids
 from ledgerloom.plans.history import count_restated, rolled_back
@@ -123,7 +125,7 @@ def load_batch(
     mark("extract_ready")
 
     tables["batch"] = f"{run_dir}/batch"
-    batch = stage_table(conformed, "landing_batch", tables["batch"])
+    batch = stage_batch(conformed, tables["batch"], params)
     mark("stage_batch")
 
     if not gate_row_count(batch, "batch_not_empty", controls.CODE_EMPTY_BATCH).first()["passed"]:
@@ -150,7 +152,7 @@ def load_batch(
     observation = Observation("mapping_rules")
 
     def write_output() -> DataFrame:
-        observed = processed(batch, BatchInputs(spark, data_dir), params).observe(observation, *mapping_counts())
+        observed = processed(working_rows(batch), BatchInputs(spark, data_dir), params).observe(observation, *mapping_counts())
         return write_snapshot(shape(observed, params), tables["output"])
 
     # the four writes depend only on the staged batch and reference tables, so

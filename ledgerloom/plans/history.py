@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codes import code_eq, code_ne_or_null
 from ledgerloom.operators.history import restated_versions, rollback_history
 from ledgerloom.operators.intervals import overlapping_pairs
+from ledgerloom.operators.membership import membership_table, split_by_membership
 from ledgerloom.plans.batch import MAPPED_CTE, BatchInputs, clean_rows, counted_rows, processed
 from ledgerloom.plans.params import DEFAULT_PARAMS, LoadParams
 from ledgerloom.sources.snapshots import new_run_dir, publish_run, write_snapshot
@@ -53,15 +54,17 @@ def updated_history(history: DataFrame, batch: DataFrame, mapped: DataFrame, par
     mapping.  Applying the same batch again changes nothing."""
     first = counted_rows(batch, params.system, params.excluded_provider).groupBy(F.col("rss_trade_sk").alias("_t")).agg(
         F.min("src_last_update_dt").alias("_first"))
-    kept = rolled_back(history, batch, params).join(
-        first, code_eq("src_system_cd", params.system) & (F.col("rss_trade_id") == F.col("_t")), "left")
+    table = membership_table(first, [F.col("_t").cast(history.schema["rss_trade_id"].dataType)])
+    touched, untouched = split_by_membership(
+        rolled_back(history, batch, params), table, [F.col("rss_trade_id")], scope=code_eq("src_system_cd", params.system))
+    kept = touched.join(first, F.col("rss_trade_id") == F.col("_t"), "left")
     closes = F.col("_first").isNotNull()
     open_later = closes & (F.col("end_dt").isNull() | (F.col("end_dt") > F.col("_first")))
     closed = kept.withColumns({
         "end_dt": F.when(open_later, F.col("_first")).otherwise(F.col("end_dt")),
         "is_current_ind": F.when(closes, "N").otherwise(F.col("is_current_ind")),
     })
-    return closed.select(*HISTORY_COLUMNS).unionByName(added_versions(mapped, params))
+    return closed.select(*HISTORY_COLUMNS).unionByName(untouched.select(*HISTORY_COLUMNS)).unionByName(added_versions(mapped, params))
 
 
 def history_insert_after_rollback(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:

@@ -42,6 +42,31 @@ def descendant_pairs(
     )
 
 
+def _reached(rules: DataFrame, pairs: DataFrame, node_col: str, wanted: DataFrame | None) -> DataFrame:
+    """Every rule on a node with each descendant ``_desc`` of it.
+
+    ``wanted`` holds the products, and the codes with them, that will be looked up.  Each
+    then meets the rules of its few ancestors, and no rule is copied to other products."""
+    if wanted is None:
+        return rules.join(pairs, F.col(node_col) == F.col("ancestor_id"), "inner")
+    codes = [c for c in wanted.columns if c != node_col]
+    asked = wanted.select(F.col(node_col).alias("_asked"), *[F.rtrim(c).alias(f"_asked_{c}") for c in codes])
+    asked = asked.distinct().join(pairs, F.col("_asked") == F.col("_desc"))
+    match = F.col(node_col) == F.col("ancestor_id")
+    for c in codes:
+        match = match & (F.rtrim(c) == F.col(f"_asked_{c}"))
+    return rules.join(asked, match, "inner")
+
+
+def _asked_for(rules: DataFrame, node_col: str, wanted: DataFrame | None) -> DataFrame:
+    """The rules that are set on a product of ``wanted`` itself, with its codes."""
+    if wanted is None:
+        return rules
+    return rules.join(
+        wanted.select(*[(F.col(c) if c == node_col else F.rtrim(c)).alias(f"_asked_{c}") for c in wanted.columns]),
+        [(F.col(c) if c == node_col else F.rtrim(c)) == F.col(f"_asked_{c}") for c in wanted.columns], "left_semi")
+
+
 def inherit_rules(
     rules: DataFrame,
     product: DataFrame,
@@ -49,6 +74,7 @@ def inherit_rules(
     values: Sequence[str] = ("multiplier",),
     node_col: str = "rss_product_id",
     child_flag: str = "with_children",
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Push rules down the hierarchy with precedence.
 
@@ -58,10 +84,13 @@ def inherit_rules(
     listing their node.  Per (product, dims) only candidates from the deepest
     rule node survive (ties all kept), and a direct rule with the same product
     and dims suppresses them.
+
+    With ``wanted`` (the product column and some of the text dims) the result is limited to
+    its rows, and rules are not copied to products that nobody looks up.
     """
     dims, values = list(dims), list(values)
     out_cols = [node_col, *dims, *values]
-    direct = rules.where(code_eq(child_flag, "N")).select(*out_cols)
+    direct = _asked_for(rules.where(code_eq(child_flag, "N")).select(*out_cols), node_col, wanted)
     inherited = rules.where(code_eq(child_flag, "Y"))
     for d in dims:
         inherited = inherited.where(F.col(d).isNotNull())
@@ -70,7 +99,7 @@ def inherit_rules(
     )
     inherited = inherited.join(depth, F.col(node_col) == F.col("_node"), "inner")
     pairs = descendant_pairs(product).select("ancestor_id", F.col("rss_product_id").alias("_desc"))
-    candidates = inherited.join(pairs, F.col("_node") == F.col("ancestor_id"), "inner").select(
+    candidates = _reached(inherited, pairs, node_col, wanted).select(
         F.col("_desc").alias(node_col), *dims, *values, "_node_depth"
     )
     # codes are compared without trailing blanks and returned as stored
@@ -87,22 +116,20 @@ def expand_rules(
     values: Sequence[str] = ("multiplier",),
     node_col: str = "rss_product_id",
     child_flag: str = "with_children",
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Direct rules ``UNION`` rules copied to every descendant, no precedence.
 
     NULL dimensions are kept and the values are part of the distinct row, so
     conflicting multipliers for the same keys all survive.  The rule's node need
-    not be a product row itself.
+    not be a product row itself.  ``wanted`` limits the result as in :func:`inherit_rules`.
     """
     dims, values = list(dims), list(values)
     out_cols = [node_col, *dims, *values]
-    direct = rules.where(code_eq(child_flag, "N")).select(*out_cols)
+    direct = _asked_for(rules.where(code_eq(child_flag, "N")).select(*out_cols), node_col, wanted)
     pairs = descendant_pairs(product).select("ancestor_id", F.col("rss_product_id").alias("_desc"))
-    copied = (
-        rules.where(code_eq(child_flag, "Y"))
-        .join(pairs, F.col(node_col) == F.col("ancestor_id"), "inner")
-        .select(F.col("_desc").alias(node_col), *dims, *values)
-    )
+    copied = _reached(rules.where(code_eq(child_flag, "Y")), pairs, node_col, wanted).select(
+        F.col("_desc").alias(node_col), *dims, *values)
     return direct.unionByName(copied).distinct()
 
 

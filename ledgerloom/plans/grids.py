@@ -48,18 +48,25 @@ def grid_rules(rules: DataFrame, grid: str, system: str) -> DataFrame:
     return rules.where(code_eq("grid_nm", grid) & code_eq("src_system_cd", system))
 
 
-def grid_frame(rules: DataFrame, product: DataFrame, grid: str, system: str) -> DataFrame:
-    """One grid's rows in its own column layout."""
+def grid_frame(rules: DataFrame, product: DataFrame, grid: str, system: str, wanted: DataFrame | None = None) -> DataFrame:
+    """One grid's rows in its own column layout; with ``wanted`` (products with the codes that are
+    looked up) only the rows for those."""
     selected = grid_rules(rules, grid, system)
-    if grid in INHERITED_GRIDS:
-        return inherit_rules(selected, product, INHERITED_GRIDS[grid])
-    return expand_rules(selected, product, EXPANDED_GRIDS[grid])
+    dims = {**INHERITED_GRIDS, **EXPANDED_GRIDS}[grid]
+    if wanted is not None:
+        wanted = wanted.select("rss_product_id", *grid_codes(grid)).distinct()
+    return (inherit_rules if grid in INHERITED_GRIDS else expand_rules)(selected, product, dims, wanted=wanted)
 
 
-def build_grids(rules: DataFrame, product: DataFrame, system: str) -> dict[str, DataFrame]:
-    """All six grids of ``system``."""
+def grid_codes(grid: str) -> list[str]:
+    """The dimensions of a grid without its period."""
+    return [d for d in {**INHERITED_GRIDS, **EXPANDED_GRIDS}[grid] if d not in ("start_dt", "end_dt")]
+
+
+def build_grids(rules: DataFrame, product: DataFrame, system: str, wanted: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All six grids of ``system``, or what ``wanted`` looks up in them."""
     names = list(INHERITED_GRIDS) + list(EXPANDED_GRIDS)
-    return {g: grid_frame(rules, product, g, system) for g in names}
+    return {g: grid_frame(rules, product, g, system, wanted) for g in names}
 
 
 def to_combined_layout(grid: str, df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.plans import audit, comparison, history, load, pricing
+from ledgerloom.plans import audit, comparison, grids, history, load, pricing
 from ledgerloom.plans.batch import BatchInputs, processed
 from ledgerloom.sources.snapshots import work_root
 from ledgerloom.sources.tables import read_table, stage_landing
@@ -62,3 +62,22 @@ def test_grids_are_written_only_for_sources_that_pass(spark, sf_dir):
     passed = {r[0] for r in steps.where("step = 'build_grids'").select("source_system_code").collect()}
     folders = max(glob.glob(f"{work_root(spark)}/gated_grid_load/*"))
     assert passed and {p.rsplit("=", 1)[1] for p in glob.glob(f"{folders}/source=*")} == passed
+
+
+def test_looked_up_rules_are_rows_of_the_grids(spark, sf_dir):
+    rules, product = read_table(spark, sf_dir, "grid_rule"), read_table(spark, sf_dir, "product")
+    leaf = product.where("product_hierarchy_depth = 5").agg(F.min("rss_product_id")).first()[0]
+    # Codes with trailing blanks, an unknown product and a missing code, made up for the test.
+    wanted = [(leaf, "EQ ", "A", "USD", "Y"), (leaf, "FX", "SA ", "EUR", "N"), (-5, "EQ", "A", "USD", "Y"), (leaf, None, None, "USD", "N")]
+    wanted = spark.createDataFrame(wanted, "rss_product_id long, cc_code string, src_risk_cd string, src_ccy_cd string, etrade_flag string")
+    whole, some = grids.build_grids(rules, product, "MAIN"), grids.build_grids(rules, product, "MAIN", wanted)
+    sizes = set()
+    for name, grid in whole.items():
+        codes = grids.grid_codes(name)
+        asked = {tuple(r) for r in wanted.select("rss_product_id", *[F.rtrim(c) for c in codes]).collect() if None not in tuple(r)}
+        rows = [r for r in grid.select("rss_product_id", *codes, "start_dt", "end_dt", "multiplier").collect()
+                if (r[0], *[c and c.rstrip(" ") for c in r[1 : 1 + len(codes)]]) in asked]
+        got = some[name].select("rss_product_id", *codes, "start_dt", "end_dt", "multiplier").collect()
+        assert sorted(map(str, got)) == sorted(map(str, rows))
+        sizes.add(len(rows))
+    assert max(sizes) > 0

@@ -4,9 +4,9 @@ its row count.
 A SQL ``UPDATE ... FROM ... JOIN`` with several matching lookup rows updates
 once from an arbitrary match.  Here the lookup is first reduced to one row per
 key (the smallest value), so a join can never fan fact rows out, and the
-choice is deterministic.  The reduced lookups are small per key; when they are
-reference-sized Spark broadcasts them (its size check is the
-``autoBroadcastJoinThreshold``), otherwise both sides are shuffled on the key.
+choice is deterministic.  A reduced lookup of proven small size is broadcast.  A larger one is
+joined on its key with dominant keys set apart (:mod:`ledgerloom.operators.skew`), so
+that no task gets all rows of one book.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.relational import update_where
-
+from ledgerloom.operators.skew import join_skewed
 
 #: Largest lookup (in rows) that :func:`bounded_broadcast` will broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -68,12 +68,22 @@ def bounded_broadcast(
     return F.broadcast(lookup) if n <= max_rows else lookup
 
 
-def _marker(name: str) -> str:
-    return f"_hit_{name}"
+def join_lookup(
+    df: DataFrame, keys: Sequence[Column], lookup: DataFrame, right_keys: Sequence[str], bound_by: DataFrame | None = None,
+) -> DataFrame:
+    """``df`` with the other columns of ``lookup``, which has one row for each key (NULL
+    where there is none).  ``bound_by`` is as in :func:`bounded_broadcast`."""
+    small = bounded_broadcast(lookup, bound_by=bound_by)
+    if small is lookup:
+        return join_skewed(df, keys, lookup, right_keys)
+    match = F.lit(True)
+    for key, name in zip(keys, right_keys):
+        match = match & (key == F.col(name))
+    return df.join(small, match, "left").drop(*right_keys)
 
 
 def flag_membership(
-    df: DataFrame, members: DataFrame, left_key: Column, right_key: str, out: str
+    df: DataFrame, members: DataFrame, left_key: Column, right_key: str, out: str, bound_by: DataFrame | None = None
 ) -> DataFrame:
     """Add boolean ``out``: the row's key occurs in ``members[right_key]``.
 
@@ -81,9 +91,8 @@ def flag_membership(
     first so rows are never repeated.  A NULL key is never a member.
     """
     m = members.select(F.col(right_key).alias("_member_key")).where(F.col("_member_key").isNotNull()).distinct()
-    m = m.withColumn(_marker(out), F.lit(True))
-    joined = df.join(m, left_key == F.col("_member_key"), "left")
-    return joined.withColumn(out, F.coalesce(F.col(_marker(out)), F.lit(False))).drop("_member_key", _marker(out))
+    joined = join_lookup(df, [left_key], m.withColumn("_is_member", F.lit(True)), ["_member_key"], bound_by or members)
+    return joined.withColumn(out, F.coalesce("_is_member", F.lit(False))).drop("_is_member")
 
 
 def update_where_in(
@@ -128,11 +137,7 @@ def update_from_lookup(
         *[F.col(k).alias(f"_lk_{k}") for k in right_keys],
         *[F.col(v).alias(f"_lv_{v}") for v in values],
     ).withColumn("_lk_hit", F.lit(True))
-    on = None
-    for lk, rk in zip(left_keys, right_keys):
-        c = lk == F.col(f"_lk_{rk}")
-        on = c if on is None else on & c
-    joined = df.join(renamed, on, "left")
+    joined = join_lookup(df, left_keys, renamed, [f"_lk_{k}" for k in right_keys], lookup)
     hit = F.coalesce(F.col("_lk_hit"), F.lit(False))
     if cond is not None:
         hit = hit & F.coalesce(cond, F.lit(False))
@@ -142,7 +147,7 @@ def update_from_lookup(
     out = joined.withColumns(resolved)
     if matched:
         out = out.withColumn(matched, hit)
-    return out.drop(*[f"_lk_{k}" for k in right_keys], *[f"_lv_{v}" for v in values], "_lk_hit")
+    return out.drop(*[f"_lv_{v}" for v in values], "_lk_hit")
 
 
 def _substitute(value: Column | str, values: Sequence[str]) -> Column:

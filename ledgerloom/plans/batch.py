@@ -143,16 +143,18 @@ def map_products_frame(
     xref: DataFrame,
     product: DataFrame,
     params: LoadParams = DEFAULT_PARAMS,
+    book: DataFrame | None = None,
 ) -> DataFrame:
     """Assign ``rss_product_id`` / ``mapping_type`` / ``src_product_id`` by the
     first matching rule: structured-book scope ('BDR'), the trade's latest
     exception note in the plain cross-reference ('NOTE'), the dated
     cross-reference on the trade date, the plain cross-reference on the book,
     else the default product.  Adds boolean ``_m_bdr``, ``_m_note``,
-    ``_m_dated``, ``_m_plain`` (each rule's own match) for the run metrics."""
+    ``_m_dated``, ``_m_plain`` (each rule's own match) for the run metrics.  ``book`` is the
+    table that ``scope`` is taken from, which bounds its size."""
     sid = structured_product_id(product, params.structured_product_name)
     book_key = trimmed("src_book_id")
-    flagged = flag_membership(prepared, scope.select(trimmed("src_book_id").alias("_sb")), book_key, "_sb", "_m_bdr")
+    flagged = flag_membership(prepared, scope.select(trimmed("src_book_id").alias("_sb")), book_key, "_sb", "_m_bdr", book)
 
     plain = plain_xref(xref, params.system).select(
         trimmed("src_sys_product_id").alias("_xk"), F.col("rss_product_id").alias("_xp")
@@ -298,7 +300,7 @@ def processed(batch: DataFrame, inputs: BatchInputs, params: LoadParams = DEFAUL
         return df
     scope = scope_books(inputs.book, inputs.org_unit, params.system, params.scope_roots, params.scope_level,
                         params.excluded_book_prefix)
-    df = map_products_frame(df, scope, inputs.exceptions, inputs.xref, inputs.product, params)
+    df = map_products_frame(df, scope, inputs.exceptions, inputs.xref, inputs.product, params, inputs.book)
     if stage == "map":
         return df
     lookups = channel_lookups(inputs.echannel, params.system, params.excluded_channels, params.fallback_voice_channel)

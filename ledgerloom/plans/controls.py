@@ -78,26 +78,33 @@ def latest_extract(control: DataFrame, source: str) -> int | None:
     return None if row is None else row["e"]
 
 
-def reset_log_slice(log_path: str, extract_id: int, spark: SparkSession) -> DataFrame:
-    """Replace the written log's slice of ``extract_id`` by one placeholder row.
+def replace_log_slice(log_path: str, extract_id: int, spark: SparkSession, type: int, code: int, message: str) -> DataFrame:
+    """Replace the written log's messages of ``extract_id`` by one.
 
-    The log is partitioned by extract id and overwritten with dynamic
-    partition overwrite, so only that slice is rewritten; a rerun rewrites it
-    with the same single row.
+    The log is partitioned by extract id and overwritten with dynamic partition
+    overwrite, so the messages of other extracts are not rewritten.
     """
-    placeholder = spark.createDataFrame(
-        [(PLACEHOLDER_TYPE, PLACEHOLDER_CODE, PLACEHOLDER_MESSAGE, extract_id)],
-        "type int, code int, message string, extract_id bigint",
-    )
+    row = spark.createDataFrame([(type, code, message, extract_id)], "type int, code int, message string, extract_id bigint")
     (
-        placeholder.coalesce(1).write.mode("overwrite")
+        row.coalesce(1).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("extract_id")
         .parquet(log_path)
     )
+    return read_log(spark, log_path)
+
+
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The messages of a written run log."""
     return spark.read.schema(LOG_SCHEMA).parquet(log_path).select("extract_id", "type", "code", "message")
 
 
+def reset_log_slice(log_path: str, extract_id: int, spark: SparkSession) -> DataFrame:
+    """Replace the messages of ``extract_id`` by the placeholder of a run without a result;
+    a rerun writes the same row again."""
+    return replace_log_slice(log_path, extract_id, spark, PLACEHOLDER_TYPE, PLACEHOLDER_CODE, PLACEHOLDER_MESSAGE)
+
+
 def reset_log(log: DataFrame, control: DataFrame, source: str, log_path: str) -> DataFrame:
     """Write the run log as a snapshot partitioned by extract, then reset the
     slice of ``source``'s latest extract to one placeholder row.
@@ -110,7 +117,7 @@ def reset_log(log: DataFrame, control: DataFrame, source: str, log_path: str) ->
                    cluster=True)
     extract = latest_extract(control, source)
     if extract is None:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_path).select("extract_id", "type", "code", "message")
+        return read_log(spark, log_path)
     return reset_log_slice(log_path, extract, spark)
 
 
@@ -159,11 +166,6 @@ def ensure_identity_rates(spark: SparkSession, data_dir: str, params: LoadParams
     return ensure_rates(read_table(spark, data_dir, "fx_rate"), new_run_dir(spark, "fx_rate") + "/fx_rate", params)
 
 
-def required_sources(control: DataFrame) -> list[str]:
-    """The control sources, trailing blanks removed (a reference-sized list)."""
-    return sorted(r["s"] for r in control.select(trimmed("source_system_code").alias("s")).distinct().collect())
-
-
 GATE_EXTRACT_READY_SQL = """
 WITH c AS (SELECT rtrim(source_system_code) AS s, extract_id, coalesce(rtrim(status) = 'Y', false) AS ready FROM etl_control),
 g AS (SELECT s, count(*) FILTER (WHERE ready) AS n_ready, max(extract_id) AS last_id FROM c GROUP BY s)

@@ -20,13 +20,14 @@ concurrent jobs; a failure is reported for the first failing step in order.
 
 The run is published (a manifest listing every table) only after all writes
 succeeded, so a failed run leaves no half-published state; the inputs are
-never overwritten.  Gates collect one small verdict row each; all data work
+never overwritten.  Then the staged batch and other work tables are removed.  Gates collect one small verdict row each; all data work
 is Spark jobs over the snapshots.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -52,7 +53,7 @@ from ledgerloom.plans.batch import (
 from ledgerloom.plans.grids import build_grids, write_grids
 from ledgerloom.plans.history import count_restated, rolled_back
 from ledgerloom.plans.params import DEFAULT_PARAMS, LoadParams
-from ledgerloom.sources.snapshots import SnapshotWriteError, new_run_dir, publish_run, stage_table, write_snapshot
+from ledgerloom.sources.snapshots import SnapshotWriteError, new_run_dir, publish_run, remove_work_tables, stage_table, write_snapshot
 from ledgerloom.sources.tables import read_table, stage_landing
 
 
@@ -90,7 +91,7 @@ def _empty_output(spark: SparkSession) -> DataFrame:
 
 def load_batch(
     spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS, run_log: DataFrame | None = None,
-    members: DataFrame | None = None,
+    members: DataFrame | None = None, run_dir: str | None = None, current: Mapping[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Run the whole load; see the module docstring for the steps.
 
@@ -98,8 +99,13 @@ def load_batch(
     load writes it to the run's folder with the extract's slice reset.  Without
     one the log starts empty.  ``members`` (member_id, member_nm) holds securities and
     salespeople; with it, a missing unknown member stops the run with -25 or -80.
+
+    The run writes into ``run_dir``, a new folder from :func:`new_run_dir`.  ``current`` may
+    hold the ``trade_history`` and ``fx_rate`` to change, instead of those in ``data_dir``.
+    Work tables are removed at the end, and if the run stops all its tables are.
     """
-    run_dir = new_run_dir(spark, f"load_{params.provider.lower()}")
+    run_dir = run_dir or new_run_dir(spark, f"load_{params.provider.lower()}")
+    current = current or {}
     steps: list[tuple[str, bool, int]] = []
     tables: dict[str, str] = {}
     seconds: dict[str, float] = {}
@@ -113,7 +119,8 @@ def load_batch(
 
     def stop(step: str, code: int) -> LoadResult:
         steps.append((step, False, code))
-        return LoadResult(False, code, step, run_dir, _empty_output(spark), tables, steps, seconds)
+        remove_work_tables(spark, run_dir)
+        return LoadResult(False, code, step, run_dir, _empty_output(spark), {}, steps, seconds)
 
     # conform first: an unknown provider or a missing landing column fails
     # the run before anything else runs (the snapshot is written after the gate)
@@ -124,8 +131,7 @@ def load_batch(
         return stop("extract_ready", 0 if ready is None else ready["code"])
     mark("extract_ready")
 
-    tables["batch"] = f"{run_dir}/batch"
-    batch = stage_batch(conformed, tables["batch"], params)
+    batch = stage_batch(conformed, f"{run_dir}/batch", params)
     mark("stage_batch")
 
     if not gate_row_count(batch, "batch_not_empty", controls.CODE_EMPTY_BATCH).first()["passed"]:
@@ -133,7 +139,7 @@ def load_batch(
     mark("batch_not_empty")
 
     product = read_table(spark, data_dir, "product")
-    fx_rate = read_table(spark, data_dir, "fx_rate")
+    fx_rate = current.get("fx_rate", read_table(spark, data_dir, "fx_rate"))
     members = required_members_gate(controls.member_specs(product, fx_rate, members)).where(~F.col("passed")).first()
     if members is not None:
         return stop("required_members", members["code"])
@@ -157,7 +163,7 @@ def load_batch(
 
     # the four writes depend only on the staged batch and reference tables, so
     # they run as concurrent Spark jobs; nothing is published unless all succeed
-    history = read_table(spark, data_dir, "trade_history")
+    history = current.get("trade_history", read_table(spark, data_dir, "trade_history"))
     writes = [
         ("rollback_history", lambda: write_snapshot(
             rolled_back(history, batch, params),
@@ -190,6 +196,7 @@ def load_batch(
     clock[0] = time.perf_counter()
 
     publish_run(spark, run_dir, tables)
+    remove_work_tables(spark, run_dir, tables.values())
     mark("publish")
     return LoadResult(True, 0, "publish", run_dir, output.select(*OUTPUT_COLUMNS), tables, steps, seconds, metrics)
 

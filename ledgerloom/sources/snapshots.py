@@ -7,12 +7,16 @@ by writing a manifest only after all of its tables were written.
 
 The work folder is the cluster's ``spark.checkpoint.dir`` (shared storage that
 survives the loss of an executor).  Nothing here uses a machine-local path.
+
+A run removes its work tables when it ends.  Only folders that :func:`new_run_dir` named in this
+process can be removed, so nothing that another run or a user wrote is ever touched.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,10 +47,51 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; never reused."""
+#: The run folders that this process has named.
+_OWN_RUNS: set[str] = set()
+
+
+def new_run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """A fresh folder for one run of ``job``; never reused.  It lies in the work folder or
+    in ``root``."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    path = f"{root or work_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:12]}"
+    _OWN_RUNS.add(path)
+    return path
+
+
+def _tables_below(spark: SparkSession, path: str) -> tuple[object, list[str]]:
+    """The file system of ``path``, and the topmost written tables in it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found, todo = [], [path] if files.exists(folder) else []
+    while todo:
+        here = todo.pop()
+        inside = files.listStatus(spark._jvm.org.apache.hadoop.fs.Path(here))
+        names = [(s.getPath().getName(), s.isDirectory()) for s in inside]
+        is_table = here != path and (not names or any(not d or "=" in n or n.startswith("_temporary") for n, d in names))
+        if is_table:
+            found.append(here)
+        else:
+            todo += [f"{here}/{n}" for n, d in names if d]
+    return files, found
+
+
+def remove_work_tables(spark: SparkSession, run_dir: str, keep: Iterable[str] = ()) -> list[str]:
+    """Remove the tables of a run that are not in ``keep`` (paths), and return their paths.
+
+    ``run_dir`` must be a folder that this process got from :func:`new_run_dir`.
+    """
+    if run_dir not in _OWN_RUNS:
+        raise ValueError(f"{run_dir} was not made by this process")
+    keep = {path for path in keep if path.startswith(run_dir + "/")}
+    if keep:
+        keep.add(run_dir + "/_manifest")
+    files, tables = _tables_below(spark, run_dir)
+    gone = sorted(t for t in tables if t not in keep)
+    for table in gone:
+        files.delete(spark._jvm.org.apache.hadoop.fs.Path(table), True)
+    return gone
 
 
 def write_snapshot(

@@ -25,7 +25,7 @@ def test_load_trade_batch_publishes_shape_output(spark, sf_dir, duck):
         dims = grids.INHERITED_GRIDS.get(g) or grids.EXPANDED_GRIDS[g]
         assert set(table.columns) == {"rss_product_id", "multiplier", *dims}
     manifest = {r.table for r in spark.read.json(result.run_dir + "/_manifest").collect()}
-    assert {"batch", "trade_history", "fx_rate", "output", "extract_log"} <= manifest
+    assert {"trade_history", "fx_rate", "output", "extract_log"} <= manifest
     rolled = spark.read.parquet(result.tables["trade_history"])
     assert_same_bag(rolled, duck, history.ROLLBACK_TRADE_HISTORY_SQL)
     observed = {r.step: r.rows_affected for r in load.step_metrics(spark, sf_dir).collect()}

@@ -12,6 +12,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.000001"))
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import code_eq, code_ne_or_null
@@ -34,24 +34,32 @@ def rollback_trade_history(spark: SparkSession, data_dir: str, params: LoadParam
     return write_snapshot(rolled_back(history, batch, params), path, code=-30)
 
 
-def added_versions(mapped: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
-    """The history versions that product-mapped landing rows add, one for each trade and
-    update time.  Of several rows the latest extracted counts, then the greatest values.
-    Each version ends where the trade's next one starts."""
+def version_rows(mapped: DataFrame, params: LoadParams = DEFAULT_PARAMS, *by: Column) -> DataFrame:
+    """One version for each trade, update time and value of ``by`` in product-mapped landing
+    rows.  Of several rows the latest extracted counts, then the greatest values."""
     counted = mapped.where(code_ne_or_null("src_provider", params.excluded_provider))
     quantity = F.coalesce("src_trade_qty", F.lit(0).cast("decimal(20,6)")).alias("src_trade_qty")
-    versions = counted.groupBy(F.col("rss_trade_sk").alias("rss_trade_id"), F.col("src_last_update_dt").alias("start_dt")).agg(
+    keys = [F.col("rss_trade_sk").alias("rss_trade_id"), F.col("src_last_update_dt").alias("start_dt"), *by]
+    return counted.groupBy(*keys).agg(
         F.max(F.struct("extract_dt", "src_trade_dt", "src_book_id", "rss_product_id", quantity, "src_revenue_grid_amt")).alias("_v"))
-    ends = versions.withColumn("end_dt", F.lead("start_dt").over(Window.partitionBy("rss_trade_id").orderBy("start_dt")))
-    return ends.select("*", "_v.*").withColumns({
+
+
+def history_rows(versions: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """Versions with their ``end_dt`` in the layout of the history; those without an end are current."""
+    return versions.select("*", "_v.*").withColumns({
         "src_system_cd": F.lit(params.system), "is_current_ind": F.when(F.col("end_dt").isNull(), "Y").otherwise("N"),
     }).select(*HISTORY_COLUMNS)
 
 
-def updated_history(history: DataFrame, batch: DataFrame, mapped: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
-    """History after a batch: restated versions removed, each trade's previous versions
-    closed at its first new one, the new ones added.  ``mapped`` is ``batch`` after product
-    mapping.  Applying the same batch again changes nothing."""
+def added_versions(mapped: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """The history versions that product-mapped landing rows add.  Each ends where the trade's next one starts."""
+    following = F.lead("start_dt").over(Window.partitionBy("rss_trade_id").orderBy("start_dt"))
+    return history_rows(version_rows(mapped, params).withColumn("end_dt", following), params)
+
+
+def closed_history(history: DataFrame, batch: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """History without the versions that a batch restates, each of its trades' previous
+    versions closed at the first new one."""
     first = counted_rows(batch, params.system, params.excluded_provider).groupBy(F.col("rss_trade_sk").alias("_t")).agg(
         F.min("src_last_update_dt").alias("_first"))
     table = membership_table(first, [F.col("_t").cast(history.schema["rss_trade_id"].dataType)])
@@ -64,7 +72,14 @@ def updated_history(history: DataFrame, batch: DataFrame, mapped: DataFrame, par
         "end_dt": F.when(open_later, F.col("_first")).otherwise(F.col("end_dt")),
         "is_current_ind": F.when(closes, "N").otherwise(F.col("is_current_ind")),
     })
-    return closed.select(*HISTORY_COLUMNS).unionByName(untouched.select(*HISTORY_COLUMNS)).unionByName(added_versions(mapped, params))
+    return closed.select(*HISTORY_COLUMNS).unionByName(untouched.select(*HISTORY_COLUMNS))
+
+
+def updated_history(history: DataFrame, batch: DataFrame, mapped: DataFrame, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
+    """History after a batch: restated versions removed, each trade's previous versions
+    closed at its first new one, the new ones added.  ``mapped`` is ``batch`` after product
+    mapping.  Applying the same batch again changes nothing."""
+    return closed_history(history, batch, params).unionByName(added_versions(mapped, params))
 
 
 def history_insert_after_rollback(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:

@@ -17,6 +17,8 @@ from ledgerloom.plans.params import DEFAULT_PARAMS
 from ledgerloom.streaming.runner import read_stream, run_stream
 
 _LATE_INTERVAL = "INTERVAL 24 HOURS"
+#: Status of a cancelled trade.
+CANCELLED = "CXL"
 
 
 def _clean(df: DataFrame) -> DataFrame:
@@ -110,6 +112,40 @@ def stream_latest_exception_note(spark: SparkSession, data_dir: str, out_dir: st
     return latest.select("src_trade_id", "_l.*")
 
 
+def trade_state_stream(landing: DataFrame) -> DataFrame:
+    """Each trade's latest counted version.  Of versions with the same update time the latest
+    extracted counts, then the greatest book, quantity and status, NULLs lowest."""
+    counted = _clean(landing).where(code_ne_or_null("src_provider", DEFAULT_PARAMS.excluded_provider))
+    version = F.struct("src_last_update_dt", "extract_dt", trimmed("src_book_id").alias("src_book_id"), "src_trade_qty",
+                       trimmed("src_trade_status_cd").alias("src_trade_status_cd"))
+    return counted.groupBy("rss_trade_sk").agg(F.max(version).alias("latest"))
+
+
+def stream_book_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       source_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Live trades and their quantity in each book as trades arrive, are amended, change
+    books or are cancelled.
+
+    The stream keeps one version for each trade, so an amendment replaces what the trade
+    counted for before, in whatever order the rows come.  The totals are taken from these when the result is read.
+    """
+    src = read_stream(spark, data_dir, "lake_landing", source_dir=source_dir, max_files_per_trigger=max_files_per_trigger)
+    trades = run_stream(spark, trade_state_stream(src), "stream_book_totals", ["rss_trade_sk"], out_dir).select("latest.*")
+    live = trades.where(code_ne_or_null("src_trade_status_cd", CANCELLED))
+    quantity = F.coalesce("src_trade_qty", F.lit(0).cast("decimal(20,6)"))
+    return live.groupBy("src_book_id").agg(F.count("*").alias("n_trades"), F.sum(quantity).alias("trade_qty"))
+
+
+STREAM_BOOK_TOTALS_SQL = """
+WITH latest AS (
+  SELECT rtrim(src_book_id) AS b, src_trade_qty AS qty, rtrim(src_trade_status_cd) AS status FROM lake_landing
+  WHERE rtrim(error_cd) = '0' AND rtrim(src_system_cd) = 'MAIN' AND (src_provider IS NULL OR rtrim(src_provider) <> 'HOLD')
+  QUALIFY row_number() OVER (PARTITION BY rss_trade_sk ORDER BY src_last_update_dt DESC, extract_dt DESC, b DESC NULLS LAST,
+    qty DESC NULLS LAST, status DESC NULLS LAST) = 1)
+SELECT b AS src_book_id, count(*) AS n_trades, sum(coalesce(qty, 0))::DECIMAL(30,6) AS trade_qty
+FROM latest WHERE status IS DISTINCT FROM 'CXL' GROUP BY b
+"""
+
 STREAM_LATEST_TRADE_VERSION_SQL = """
 SELECT rss_trade_sk, max(src_last_update_dt) AS latest_update_dt, count(*) AS n_rows FROM lake_landing
 WHERE rtrim(error_cd) = '0' AND rtrim(src_system_cd) = 'MAIN' GROUP BY rss_trade_sk

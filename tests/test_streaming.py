@@ -19,6 +19,7 @@ CASES = [
     (queries.stream_hourly_landing_counts, queries.STREAM_HOURLY_LANDING_COUNTS_SQL),
     (queries.stream_latest_exception_note, queries.STREAM_LATEST_EXCEPTION_NOTE_SQL),
     (queries.stream_extract_readiness, controls.GATE_EXTRACT_READY_SQL),
+    (queries.stream_book_totals, queries.STREAM_BOOK_TOTALS_SQL),
 ]
 
 
@@ -51,7 +52,8 @@ def _feed(paths, into):
     (queries.stream_latest_trade_version, "lake_landing", queries.STREAM_LATEST_TRADE_VERSION_SQL),
     (queries.stream_latest_exception_note, "trade_exception", queries.STREAM_LATEST_EXCEPTION_NOTE_SQL),
     (queries.stream_hourly_landing_counts, "lake_landing", queries.STREAM_HOURLY_LANDING_COUNTS_SQL),
-], ids=["trade_version", "exception_note", "hourly_counts"])
+    (queries.stream_book_totals, "lake_landing", queries.STREAM_BOOK_TOTALS_SQL),
+], ids=["trade_version", "exception_note", "hourly_counts", "book_totals"])
 def test_restart_and_order_independence(spark, sf_dir, duck, job, table, sql):
     paths = _split(spark, sf_dir, table, 4, seed=7)
     paths.reverse()  # arrive in another order than written

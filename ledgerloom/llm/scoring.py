@@ -23,6 +23,7 @@ With no training rows every token is unseen.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -36,7 +37,7 @@ from ledgerloom.llm.texts import Words, map_texts, mix, sums
 from ledgerloom.sources.tables import read_table
 
 ORDER, KEEP = 3, 1_000_000
-BITS_PER_ENTRY, PROBES = 12, 6
+BITS_PER_ENTRY, PROBES = 16, 5
 #: Occurrences from which an n-gram is kept, and kept n-grams in a slice of the filter.
 LEAST, SLICE = 2, 4_000_000
 #: Slices of each order that a task keeps in memory; it loads others when it needs them.
@@ -65,35 +66,43 @@ def longer(h: np.ndarray, words: np.ndarray, n: int) -> np.ndarray:
 
 @dataclass
 class Filter:
-    """A Bloom filter of (n-gram, level) pairs."""
+    """A Bloom filter of (n-gram, level) pairs.  All bits of a pair lie in one 64-bit word, so
+    a membership probe reads memory once."""
 
     bits: np.ndarray = field(default_factory=lambda: np.zeros(8, np.uint8))
     least: float = 1.0
 
-    def places(self, h: np.ndarray, level: int, probe: int) -> np.ndarray:
+    def __post_init__(self) -> None:
+        self.words = self.bits.view(np.uint64)
+
+    def probe(self, h: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """The word of each pair, and its bits there."""
         key = mix(h + np.uint64(level * int(_STEP) % 2**64))
-        return ((key + np.uint64(probe) * (mix(key) | np.uint64(1))) % np.uint64(len(self.bits) * 8)).astype(np.int64)
+        word = (key >> np.uint64(32)) * np.uint64(len(self.words)) >> np.uint64(32)
+        mask = np.zeros(len(h), np.uint64)
+        for i in range(PROBES):
+            mask |= np.uint64(1) << (key >> np.uint64(6 * i) & np.uint64(63))
+        return word.view(np.int64), mask
 
     def add(self, h: np.ndarray, count: np.ndarray) -> None:
         level, top = 1, count / self.least
         while len(h):
-            for probe in range(PROBES):
-                at = self.places(h, level, probe)
-                np.bitwise_or.at(self.bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+            np.bitwise_or.at(self.words, *self.probe(h, level))
             more = top >= 2.0**level
             h, top, level = h[more], top[more], level + 1
 
+    def holds(self, h: np.ndarray, level: int = 1) -> np.ndarray:
+        word, mask = self.probe(h, level)
+        return self.words[word] & mask == mask
+
     def count(self, h: np.ndarray) -> np.ndarray:
         """Estimated counts: 0 or the middle of the doubling that the true count lies in."""
-        h, back = np.unique(h, return_inverse=True)
         found, at, level = np.zeros(len(h)), np.arange(len(h)), 1
         while len(at):
-            for probe in range(PROBES):
-                place = self.places(h[at], level, probe)
-                at = at[(self.bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
+            at = at[self.holds(h[at], level)]
             found[at] = self.least * 2 ** (level - 0.5)
             level += 1
-        return found[back]
+        return found
 
 
 @dataclass
@@ -102,22 +111,29 @@ class Slices:
 
     bits: list[Broadcast] = field(default_factory=list)
 
-    def count(self, h: np.ndarray) -> np.ndarray:
-        h, back = np.unique(h, return_inverse=True)
-        found, of = np.zeros(len(h)), h % np.uint64(max(1, len(self.bits)))
+    def _each(self, h: np.ndarray, look: Callable[[Filter, np.ndarray], np.ndarray], found: np.ndarray) -> np.ndarray:
+        of = h % np.uint64(len(self.bits)) if len(self.bits) > 1 else np.zeros(len(h), np.uint64)
         for i, part in enumerate(self.bits):
             at = np.flatnonzero(of == i)
             if len(at):
-                found[at] = Filter(np.frombuffer(part.value, np.uint8), LEAST).count(h[at])
+                found[at] = look(Filter(np.frombuffer(part.value, np.uint8), LEAST), h[at])
                 if i >= HELD and getattr(part, "_path", None):
                     vars(part).pop("_value", None)  # read again from its file next time
-        return found[back]
+        return found
+
+    def holds(self, h: np.ndarray) -> np.ndarray:
+        """Whether each n-gram was kept."""
+        return self._each(h, Filter.holds, np.zeros(len(h), bool))
+
+    def count(self, h: np.ndarray) -> np.ndarray:
+        h, back = np.unique(h, return_inverse=True)
+        return self._each(h, Filter.count, np.zeros(len(h)))[back]
 
 
 def _slices(kept: DataFrame, many: int, entries: int, size: int) -> Slices:
     """Build the filter of the n-grams ``(h, c)`` in Spark tasks, one for each slice."""
     parts = math.ceil(many / size)
-    room = max(64, entries * BITS_PER_ENTRY // 8 // max(1, parts))
+    room = 8 * max(8, entries * BITS_PER_ENTRY // 64 // max(1, parts))
 
     def build(table: pa.Table) -> pa.Table:
         f = Filter(np.zeros(room, np.uint8), LEAST)
@@ -201,7 +217,7 @@ def train(docs: DataFrame, order: int = ORDER, keep: int = KEEP, size: int = SLI
                 gram = longer(gram, word, k)
             seen = np.zeros(len(gram), bool)
             inside = np.flatnonzero(position[n - 2 :] >= n - 2)
-            seen[inside] = shared.count(gram[inside]) > 0
+            seen[inside] = shared.holds(gram[inside])
             full = np.flatnonzero(seen[:-1] & seen[1:] & (position[n - 1 :] >= n - 1))
             return _tally(longer(gram, word, n)[full])
 

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.llm.shared import save
 from ledgerloom.operators.ids import assign_ids
 from ledgerloom.sources.tables import read_table
 
@@ -64,15 +65,29 @@ def with_curve(df: DataFrame, axes: Sequence[str], bits: int, name: str = "curve
 
 
 def _ordinal(df: DataFrame, name: str) -> Column:
-    """An order-preserving number for a value: its first seven bytes for text."""
+    """A value as something to compare with the cuts: text as it is, anything else as a number."""
     kind = df.schema[name].dataType
     col = F.col(f"`{name}`")
-    if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(col, "UTF-8"), 1, 7)), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    if isinstance(kind, (T.DateType, T.BooleanType)):
-        return (F.datediff(col, F.lit("1970-01-01")) if isinstance(kind, T.DateType) else col).cast("double")
-    return col.cast("double")
+    if isinstance(kind, T.DateType):
+        return F.datediff(col, F.lit("1970-01-01")).cast("double")
+    return col if isinstance(kind, T.StringType) else col.cast("double")
+
+
+def text_cuts(df: DataFrame, name: str, steps: int) -> list[str]:
+    """Values that divide the rows into ``steps`` parts of about equal size, in order of the whole text.
+
+    Rows are counted by value first, so a dominant value is one row of the sort.  Its
+    sorted parts are summed, which gives each value the number of rows up to it.
+    """
+    counts = df.select(F.col(f"`{name}`").alias("value")).where("value IS NOT NULL").groupBy("value").agg(F.count("*").alias("n"))
+    ranked = save(counts.orderBy("value").withColumn("part", F.spark_partition_id()), "text_values")
+    sums = ranked.groupBy("part").agg(F.sum("n").alias("rows"))  # one row for each task of the sort
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select("part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"), F.sum("rows").over(Window.partitionBy()).alias("total"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    placed = ranked.join(F.broadcast(sums), "part").withColumn("upto", upto)
+    ends = placed.where(F.expr(f"upto * {steps} div total > (upto - n) * {steps} div total AND upto < total"))
+    return sorted((row["value"] for row in ends.select("value").collect()), key=str.encode)  # fewer than ``steps``
 
 
 def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[str] = (), bits: int = 4) -> DataFrame:
@@ -84,10 +99,13 @@ def hilbert_shards(df: DataFrame, dimensions: Sequence[str], shards: int, ties:
     """
     df = df.drop("curve", "shard", "slot")
     steps = [(k + 1) / 2**bits for k in range(2**bits - 1)]
-    cuts = df.agg(*[F.percentile_approx(_ordinal(df, d), steps, 10_000).alias(f"c{i}") for i, d in enumerate(dimensions)]).first()
-    axes = {f"_axis{i}": _ordinal(df, d) for i, d in enumerate(dimensions)}
-    for i, (axis, value) in enumerate(axes.items()):
-        axes[axis] = sum((F.coalesce(value > F.lit(c), F.lit(False)).cast("int") for c in sorted(set(cuts[i] or []))), F.lit(0))
+    texts = {d for d in dimensions if isinstance(df.schema[d].dataType, T.StringType)}
+    numbers = [F.percentile_approx(_ordinal(df, d), steps, 10_000).alias(f"c{i}") for i, d in enumerate(dimensions) if d not in texts]
+    found = df.agg(F.count("*"), *numbers).first()
+    axes = {}
+    for i, d in enumerate(dimensions):
+        cuts = text_cuts(df, d, 2**bits) if d in texts else sorted(set(found[f"c{i}"] or []))
+        axes[f"_axis{i}"] = sum((F.coalesce(_ordinal(df, d) > F.lit(c), F.lit(False)).cast("int") for c in cuts), F.lit(0))
     placed = with_curve(df.withColumns(axes), list(axes), bits)
     ranked = assign_ids(placed, [F.col(c) for c in ("curve", *(f"`{x}`" for x in (*dimensions, *ties)))], id_col="_rank", start=0)
     rows = ranked.count()

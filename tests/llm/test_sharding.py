@@ -2,7 +2,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.sharding import hilbert_shards, shard_documents, with_curve
+from ledgerloom.llm.sharding import hilbert_shards, shard_documents, text_cuts, with_curve
 
 
 def test_curve_visits_every_cell_once_in_unit_steps(spark):
@@ -26,6 +26,17 @@ def test_rows_stay_whole_and_even_with_nulls_repeats_and_clashing_names(spark):
     assert {len(v) for v in slots.values()} == {25, 26}
 
 
+def test_text_steps_hold_equal_shares_of_rows_by_the_whole_text(spark):
+    same = "https://example.org/a/"  # made-up addresses that differ after 22 characters only
+    values = [f"{same}{i:03d}é" for i in range(160)] + [f"{same}500"] * 100 + [None] * 9
+    df = spark.createDataFrame([(v,) for v in values], "a string").repartition(5)
+    plain = sorted(v for v in values if v)
+    want = sorted({plain[-(-k * len(plain) // 16) - 1] for k in range(1, 16)} - {plain[-1]})
+    assert text_cuts(df, "a", 16) == want and len(want) > 8
+    out = hilbert_shards(df, ["a"], 2, bits=4)
+    assert out.select("curve").distinct().count() == len(want) + 1
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "a string, b long")
     assert hilbert_shards(df, ["a", "b"], 3).collect() == []

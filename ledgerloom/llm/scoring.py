@@ -39,9 +39,9 @@ from ledgerloom.sources.tables import read_table
 ORDER, KEEP = 3, 1_000_000
 BITS_PER_ENTRY, PROBES = 16, 5
 #: Occurrences from which an n-gram is kept, and kept n-grams in a slice of the filter.
-LEAST, SLICE = 2, 4_000_000
+LEAST, SLICE = 2, 2_000_000
 #: Slices of each order that a task keeps in memory; it loads others when it needs them.
-HELD = 4
+HELD = 8
 #: The token behind every text.
 END = np.uint64(0x5EED)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -137,7 +137,8 @@ def _slices(kept: DataFrame, many: int, entries: int, size: int) -> Slices:
 
     def build(table: pa.Table) -> pa.Table:
         f = Filter(np.zeros(room, np.uint8), LEAST)
-        f.add(table["h"].to_numpy().view(np.uint64), table["c"].to_numpy().astype(float))
+        for part in table.select(["h", "c"]).to_batches(max_chunksize=1 << 17):  # a few MB at a time
+            f.add(part.column("h").to_numpy().view(np.uint64), part.column("c").to_numpy().astype(float))
         return pa.table({"slice": table["slice"][:1], "bits": pa.array([f.bits.tobytes()], pa.binary())})
 
     # The remainder of the unsigned value, as in ``Slices.count``.

@@ -14,7 +14,7 @@ at least 0.8.
    components by distributed union-find.
 5. Lines of one band that are still in different components are compared with each
    other, in blocks spread over tasks, so no link within a band is lost.  Near-copies,
-   which make bands large, are in one component by then and need no comparison.
+   which make bands large, are in one component by then and are not compared among themselves.
 6. The first line of each component stays: the one in the document with the smallest
    ``doc_id``.
 
@@ -119,21 +119,22 @@ def _shingle_sets(lines: Iterable[bytes]) -> list[np.ndarray]:
     return [(_remembered if len(x) <= SHORT else _shingles)(x) for x in lines]
 
 
-def similarities(lines: list[bytes]) -> np.ndarray:
-    """Exact Jaccard similarity of every two of the lines' shingle sets."""
+def similarities(lines: list[bytes], rows: np.ndarray | None = None) -> np.ndarray:
+    """Exact Jaccard similarity of the shingle sets of the lines at ``rows`` (by default all) and of every line."""
+    rows = np.arange(len(lines)) if rows is None else rows
     sets = _shingle_sets(lines)
     size = np.array([len(x) for x in sets])
     distinct, at = np.unique(np.concatenate(sets), return_inverse=True)
     order = np.argsort(at, kind="stable")
     at, of = at[order], np.repeat(np.arange(len(lines)), size)[order]
-    shared = np.zeros((len(lines), len(lines)))
+    shared = np.zeros((len(rows), len(lines)))
     step = min(len(distinct), max(1, CELLS // len(lines)))
     for begin in range(0, len(distinct), step):
         a, b = np.searchsorted(at, (begin, begin + step))
         holds = np.zeros((len(lines), step), np.float32)
         holds[of[a:b], at[a:b] - begin] = 1
-        shared += holds @ holds.T
-    return shared / (size[:, None] + size[None, :] - shared)
+        shared += holds[rows] @ holds.T
+    return shared / (size[rows, None] + size[None, :] - shared)
 
 
 def similarity(a: bytes, b: bytes) -> float:
@@ -163,27 +164,42 @@ def link_within_bands(members: DataFrame, lines: DataFrame, groups: DataFrame, l
     """Verified links between lines ``(band, h)`` of one band that ``groups``
     ``(node, component)`` does not connect yet.
 
-    A band is dealt into blocks, and every two blocks meet in one task, so no
-    task holds a whole band however large it is.
+    The lines of a band's largest component are linked already, so only the other
+    lines are compared, with each other and with these.  Both kinds are dealt into
+    blocks, and every two blocks meet in one task, so no task holds a whole band
+    however large it is.
     """
     parts = members.join(groups, F.col("h") == F.col("node"), "left").select("band", "h", F.coalesce("component", "h").alias("part"))
     parts = save(parts.join(lines.select("h", F.octet_length("line").alias("size")), "h"), "line_parts")
-    several = parts.groupBy("band").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("n"), F.sum("size").alias("size"))
-    several = several.where("p < q").select("band", F.ceil(F.greatest(F.col("n") / BLOCK_LINES, F.col("size") / BLOCK_BYTES)).alias("blocks"))
-    dealt = parts.drop("size").join(several, "band").withColumn("own", F.pmod(F.xxhash64("h"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(lines, "h")
+    sizes = parts.groupBy("band", "part").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    several = sizes.groupBy("band").agg(F.max(F.struct("n", "part", "size")).alias("top"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    several = several.where("n > top.n").select(
+        "band",
+        F.col("top.part").alias("top"),
+        F.ceil(F.greatest((F.col("n") - F.col("top.n")) / BLOCK_LINES, (F.col("size") - F.col("top.size")) / BLOCK_BYTES)).alias("blocks"),
+        F.ceil(F.greatest(F.col("top.n") / BLOCK_LINES, F.col("top.size") / BLOCK_BYTES)).alias("top_blocks"),
+    )
+    dealt = parts.drop("size").join(several, "band").withColumn("open", F.col("part") != F.col("top"))
+    slot = F.pmod(F.xxhash64("h"), F.when(F.col("open"), F.col("blocks")).otherwise(F.col("top_blocks")))
+    # Blocks of the largest component are numbered after the others, but its first one joins each of those (-1).
+    own = F.when(F.col("open"), slot).when(slot > 0, F.col("blocks") - 1 + slot).otherwise(-1)
+    last = F.col("blocks") - 1 + F.when(F.col("open"), F.col("top_blocks") - 1).otherwise(0)
+    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).join(lines, "h")
 
     def compare(task: pa.Table) -> pa.Table:
-        h, part, own = (task.column(c).to_numpy() for c in ("h", "part", "own"))
-        meet = part[:, None] < part[None, :]
-        if own.min() < own.max():  # lines of one block meet where it is alone
-            meet &= own[:, None] != own[None, :]
-        i, j = np.nonzero(meet & (similarities(task.column("line").to_pylist()) >= least))
-        a, b = stars(h[i], h[j])
+        h, part, own, is_open = (task.column(c).to_numpy() for c in ("h", "part", "own", "open"))
+        rows = np.flatnonzero(is_open)
+        meet = (part[rows, None] < part[None, :]) | ~is_open[None, :]
+        if task["i"][0] != task["j"][0]:  # lines of one block meet where it is alone
+            meet &= own[rows, None] != own[None, :]
+        if not meet.any():
+            return pa.table({"a": h[:0], "b": h[:0]})
+        i, j = np.nonzero(meet & (similarities(task.column("line").to_pylist(), rows) >= least))
+        a, b = stars(h[rows[i]], h[j])
         return pa.table({"a": a, "b": b})
 
-    pair = [F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")]
-    return dealt.select("band", *pair, "h", "part", "own", "line").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+    pair = [F.when(F.col("own") < 0, F.col("other")).otherwise(F.least("own", "other")).alias("i"), F.greatest("own", "other").alias("j")]
+    return dealt.select("band", *pair, "h", "part", "own", "open", "line").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def group_lines(docs: DataFrame, places: DataFrame, least: float = SIMILARITY) -> DataFrame:

@@ -69,6 +69,21 @@ def test_every_link_within_a_band_is_found(spark, monkeypatch, block):
     assert {r["node"]: r["component"] for r in got} == {i: i - i % 3 for i in range(36)}
 
 
+@pytest.mark.parametrize("block", [1000, 4])
+def test_lines_outside_a_large_component_meet_all_of_it(spark, monkeypatch, block):
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block)
+    rng = random.Random(9)
+    steps = [sentence(rng, 30)]  # a made-up chain: each line is close to its neighbours only
+    for i in range(24):
+        steps.append(steps[-1][: i * 7] + "#" + steps[-1][i * 7 + 1 :])
+    texts = [*steps, steps[-1] + "!", steps[0] + "?", *[sentence(rng, 30) for _ in range(9)]]
+    lines = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "h long, line binary")
+    known = spark.createDataFrame([(i, 0) for i in range(25)], "node long, component long")
+    links = link_within_bands(lines.selectExpr("7L AS band", "h"), lines, known)
+    got = {r["node"]: r["component"] for r in components(links.union(known), "test_links").collect()}
+    assert got == {i: 0 for i in range(27)}
+
+
 def test_odd_rows(spark, docs):
     table = docs("same line here\nb", None, "", " \n ", "SAME line here").selectExpr("*", "'own' AS drop", "7 AS n_lines")
     out = keep_first_lines(spark, table, "")

@@ -237,32 +237,28 @@ def stage_landing_batch(spark: SparkSession, data_dir: str, provider: str = "FEE
 def gated_grid_load(spark: SparkSession, data_dir: str, params: LoadParams = DEFAULT_PARAMS) -> DataFrame:
     """Front half of the load per control source: readiness, staging, empty
     check, grids; one row per step reached.  Grids are written only for
-    sources that pass every earlier step."""
+    sources that pass every earlier step.
+
+    The batch and the grids depend on the provider and the system alone, so they are
+    written once.  Each source that passes gets a list of its grid tables in
+    ``source=<code>``."""
     control = read_table(spark, data_dir, "etl_control")
     verdicts = {r["source_system_code"]: r for r in extract_ready_gate(control).collect()}
     run_dir = new_run_dir(spark, "gated_grid_load")
-    staged = None
-    batch_rows = None
-    grids = None
-    rows = []
-    for source in sorted(verdicts):
-        v = verdicts[source]
-        rows.append((source, 1, "extract_ready", bool(v["passed"]), int(v["code"])))
-        if not v["passed"]:
-            continue
-        if staged is None:
-            staged = stage_table(stage_landing(spark, data_dir, params.provider), "landing_batch", f"{run_dir}/batch")
-            batch_rows = staged.limit(1).count()
-        rows.append((source, 2, "stage_batch", True, 0))
-        if batch_rows == 0:
-            rows.append((source, 3, "batch_not_empty", False, controls.CODE_EMPTY_BATCH))
-            continue
-        rows.append((source, 3, "batch_not_empty", True, 0))
-        if grids is None:
-            grids = build_grids(read_table(spark, data_dir, "grid_rule"), read_table(spark, data_dir, "product"),
-                                params.system)
-        write_grids(grids, f"{run_dir}/source={source}/grids")
-        rows.append((source, 4, "build_grids", True, 0))
+    rows = [(source, 1, "extract_ready", bool(v["passed"]), int(v["code"])) for source, v in sorted(verdicts.items())]
+    ready = [source for source, _, _, passed, _ in rows if passed]
+    if ready:
+        staged = stage_table(stage_landing(spark, data_dir, params.provider), "landing_batch", f"{run_dir}/batch")
+        filled = not staged.isEmpty()
+        rows += [(source, 2, "stage_batch", True, 0) for source in ready]
+        rows += [(source, 3, "batch_not_empty", filled, 0 if filled else controls.CODE_EMPTY_BATCH) for source in ready]
+        if filled:
+            grids = build_grids(read_table(spark, data_dir, "grid_rule"), read_table(spark, data_dir, "product"), params.system)
+            write_grids(grids, f"{run_dir}/grids")
+            tables = [(source, name, f"{run_dir}/grids/{name}") for source in ready for name in grids]
+            tables = spark.createDataFrame(tables, "source string, table string, path string").coalesce(1)
+            tables.write.mode("append").partitionBy("source").json(run_dir)  # beside the written tables
+            rows += [(source, 4, "build_grids", True, 0) for source in ready]
     schema = "source_system_code string, step_no int, step string, passed boolean, code int"
     return spark.createDataFrame(rows, schema)
 

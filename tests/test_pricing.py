@@ -64,6 +64,17 @@ def test_grids_are_written_only_for_sources_that_pass(spark, sf_dir):
     assert passed and {p.rsplit("=", 1)[1] for p in glob.glob(f"{folders}/source=*")} == passed
 
 
+def test_sources_share_grids_that_are_written_once(spark, sf_dir):
+    before = set(glob.glob(f"{work_root(spark)}/gated_grid_load/*"))
+    steps = load.gated_grid_load(spark, sf_dir)
+    passed = steps.where("step = 'build_grids'").count()
+    (run_dir,) = set(glob.glob(f"{work_root(spark)}/gated_grid_load/*")) - before
+    written = {p.removesuffix("/_SUCCESS") for p in glob.glob(f"{run_dir}/**/_SUCCESS", recursive=True)} - {run_dir, f"{run_dir}/batch"}
+    listed = [r.path for p in glob.glob(f"{run_dir}/source=*") for r in spark.read.json(p).collect()]
+    assert passed > 1 and len(written) == 6 and sorted(listed) == sorted([*written] * passed)
+    assert all(spark.read.parquet(p).count() for p in written)
+
+
 def test_looked_up_rules_are_rows_of_the_grids(spark, sf_dir):
     rules, product = read_table(spark, sf_dir, "grid_rule"), read_table(spark, sf_dir, "product")
     leaf = product.where("product_hierarchy_depth = 5").agg(F.min("rss_product_id")).first()[0]

@@ -75,6 +75,14 @@ def test_sources_share_grids_that_are_written_once(spark, sf_dir):
     assert all(spark.read.parquet(p).count() for p in written)
 
 
+def test_grids_are_looked_up_without_broadcast_hints(spark):
+    trade = spark.sql("SELECT 1L AS rss_product_id, 'EQ' AS cc_code, DATE '2024-01-05' AS src_trade_dt")
+    grid = spark.sql("SELECT 1L AS rss_product_id, 'EQ ' AS cc_code, DATE '2024-01-01' AS start_dt, DATE '2024-02-01' AS end_dt, 2.5BD AS multiplier")
+    found = pricing.add_multipliers(trade, {"ADJUSTMENT": grid, "ADJUSTMENT_PRE_REPRICING": grid.limit(0)})
+    assert [(float(r.adjustment), float(r.adjustment_pre_repricing)) for r in found.collect()] == [(2.5, 1.0)]
+    assert "strategy=broadcast" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_looked_up_rules_are_rows_of_the_grids(spark, sf_dir):
     rules, product = read_table(spark, sf_dir, "grid_rule"), read_table(spark, sf_dir, "product")
     leaf = product.where("product_hierarchy_depth = 5").agg(F.min("rss_product_id")).first()[0]

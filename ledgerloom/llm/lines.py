@@ -25,12 +25,13 @@ end up empty.  Rows that share ``doc_id`` and text are one document.  Rows witho
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shared import components, save, shield, stars
@@ -48,6 +49,10 @@ BLOCK_LINES, BLOCK_BYTES = 1_000, 4 << 20
 SHORT = 4096
 #: Entries of the table of lines and shingles that is filled at once.
 CELLS = 1 << 22
+#: A shingle is common if one line in so many has it.
+COMMON = 8
+#: Bytes of lines whose shingles are hashed at once, few enough for a processor's cache.
+CACHED = 1 << 15
 
 
 class Lines:
@@ -72,23 +77,25 @@ def _numbers(data) -> np.ndarray:
 
 
 def _windows(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(line index, shingle) of all shingles; shingles of eight bytes are numbers."""
+    """(line index, shingle) of all shingles of lines in the order of ``data``; shingles of eight bytes are numbers."""
     n = end - start - SHINGLE + 1
     of = np.repeat(np.arange(len(n)), n)
-    at = np.repeat(start - np.cumsum(n) + n, n)
+    at = np.repeat(start - start[0] - np.cumsum(n) + n, n)
     at += np.arange(len(of))
-    return of, _numbers(data).copy()[at]
+    return of, _numbers(data[start[0] : end[-1]]).copy()[at]
 
 
 def band_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """The keys of all bands of lines that have at least one shingle."""
     bins = BANDS * ROWS
-    of, shingle = _windows(data, start, end)
-    h = mix(shingle)
     none = np.uint64(2**64 - 1)
-    low = np.full(len(start) * bins, none)
-    np.minimum.at(low, of * bins + (h % np.uint64(bins)).astype(np.int64), h)
-    low = low.reshape(-1, bins)
+    low = np.full((len(start), bins), none)
+    steps = np.flatnonzero(np.diff(np.cumsum(end - start) // CACHED, prepend=-1)).tolist() + [len(start)]
+    for a, b in zip(steps, steps[1:]):
+        of, shingle = _windows(data, start[a:b], end[a:b])
+        h = mix(shingle)
+        place = (h - h // np.uint64(bins) * np.uint64(bins)).view(np.int64)  # faster than h % bins
+        np.minimum.at(low[a:b].reshape(-1), of * bins + place, h)
     filled, step = low.copy(), 0
     line, place = np.nonzero(low == none)
     while len(line):
@@ -120,20 +127,46 @@ def _shingle_sets(lines: Iterable[bytes]) -> list[np.ndarray]:
 
 
 def similarities(lines: list[bytes], rows: np.ndarray | None = None) -> np.ndarray:
-    """Exact Jaccard similarity of the shingle sets of the lines at ``rows`` (by default all) and of every line."""
+    """Exact Jaccard similarity of the shingle sets of the lines at ``rows`` (by default all) and of every line.
+
+    Common shingles are counted by a matrix product; they are few, however many lines there
+    are.  The lines of each rarer one are paired, and those of a single line are skipped.
+    """
     rows = np.arange(len(lines)) if rows is None else rows
     sets = _shingle_sets(lines)
     size = np.array([len(x) for x in sets])
-    distinct, at = np.unique(np.concatenate(sets), return_inverse=True)
-    order = np.argsort(at, kind="stable")
-    at, of = at[order], np.repeat(np.arange(len(lines)), size)[order]
+    at, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)[1:]
+    of = np.repeat(np.arange(len(lines)), size)
+    common = (count > 1) & (count * COMMON >= len(lines))
     shared = np.zeros((len(rows), len(lines)))
-    step = min(len(distinct), max(1, CELLS // len(lines)))
-    for begin in range(0, len(distinct), step):
-        a, b = np.searchsorted(at, (begin, begin + step))
+
+    some = common[at]
+    column, line = (np.cumsum(common) - 1)[at[some]], of[some]
+    order = np.argsort(column, kind="stable")
+    column, line = column[order], line[order]
+    total = np.count_nonzero(common)
+    step = max(1, min(total, CELLS // len(lines)))
+    for begin in range(0, total, step):
+        a, b = np.searchsorted(column, (begin, begin + step))
         holds = np.zeros((len(lines), step), np.float32)
-        holds[of[a:b], at[a:b] - begin] = 1
+        holds[line[a:b], column[a:b] - begin] = 1
         shared += holds[rows] @ holds.T
+
+    some = ((count > 1) & ~common)[at]
+    if some.any():
+        order = np.argsort(at[some], kind="stable")
+        column, line = at[some][order], of[some][order]
+        row = np.full(len(lines), -1)
+        row[rows] = np.arange(len(rows))
+        asked = np.flatnonzero(row[line] >= 0)
+        first, n = np.searchsorted(column, column[asked]), count[column[asked]]
+        steps = np.flatnonzero(np.diff(np.cumsum(n) // CELLS, prepend=-1)).tolist() + [len(asked)]
+        for a, b in zip(steps, steps[1:]):
+            other = np.repeat(first[a:b] - np.cumsum(n[a:b]) + n[a:b], n[a:b])
+            other += np.arange(len(other))
+            cell = np.repeat(row[line[asked[a:b]]] * len(lines), n[a:b]) + line[other]
+            shared += np.bincount(cell, minlength=shared.size).reshape(shared.shape)
+    shared[np.arange(len(rows)), rows] = size[rows]
     return shared / (size[rows, None] + size[None, :] - shared)
 
 
@@ -160,6 +193,29 @@ def _survey(block: pa.RecordBatch, texts: list[bytes | None]) -> dict:
     }
 
 
+def group_bounds(rows: pa.RecordBatch, key: list[str]) -> list[int]:
+    """Where the groups of sorted rows begin, and the number of rows."""
+    columns = [rows.column(k).to_numpy() for k in key]
+    return [0, *(np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1).tolist(), len(rows)]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew: rows with equal keys stay together, in pieces of about ``size`` bytes or one group."""
+    rest: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        bounds = group_bounds(batch, key)
+        if rest and all(rest[-1].column(k)[-1] == batch.column(k)[0] for k in key):
+            bounds = bounds[1:]  # its first group began before
+        at = 0
+        for cut in bounds[:-1]:
+            if sum(b.nbytes for b in rest) + batch.slice(at, cut - at).nbytes >= size:
+                yield pa.concat_batches([*rest, batch.slice(at, cut - at)])
+                rest, at = [], cut
+        rest.append(batch.slice(at))
+    if rest:
+        yield pa.concat_batches(rest)
+
+
 def link_within_bands(members: DataFrame, lines: DataFrame, groups: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Verified links between lines ``(band, h)`` of one band that ``groups``
     ``(node, component)`` does not connect yet.
@@ -186,28 +242,35 @@ def link_within_bands(members: DataFrame, lines: DataFrame, groups: DataFrame, l
     last = F.col("blocks") - 1 + F.when(F.col("open"), F.col("top_blocks") - 1).otherwise(0)
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last))).join(lines, "h")
 
-    def compare(task: pa.Table) -> pa.Table:
-        h, part, own, is_open = (task.column(c).to_numpy() for c in ("h", "part", "own", "open"))
+    def compare(task: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        h, part, own, is_open = (task.column(c).to_numpy(zero_copy_only=False) for c in ("h", "part", "own", "open"))
         rows = np.flatnonzero(is_open)
         meet = (part[rows, None] < part[None, :]) | ~is_open[None, :]
         if task["i"][0] != task["j"][0]:  # lines of one block meet where it is alone
             meet &= own[rows, None] != own[None, :]
         if not meet.any():
-            return pa.table({"a": h[:0], "b": h[:0]})
+            return h[:0], h[:0]
         i, j = np.nonzero(meet & (similarities(task.column("line").to_pylist(), rows) >= least))
-        a, b = stars(h[rows[i]], h[j])
-        return pa.table({"a": a, "b": b})
+        return h[rows[i]], h[j]
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in whole_groups(batches, key, BLOCK_BYTES):
+            a, b = stars(*map(np.concatenate, zip(*(compare(some.slice(x, y - x)) for x, y in pairwise(group_bounds(some, key))))))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
+    key = ["band", "i", "j"]
     pair = [F.when(F.col("own") < 0, F.col("other")).otherwise(F.least("own", "other")).alias("i"), F.greatest("own", "other").alias("j")]
-    return dealt.select("band", *pair, "h", "part", "own", "open", "line").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+    met = dealt.select("band", *pair, "h", "part", "own", "open", "line").repartition(*key).sortWithinPartitions(*key)
+    return met.mapInArrow(compare_all, "a long, b long")  # most bands are small, so one call handles many
 
 
 def group_lines(docs: DataFrame, places: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``(node, component)`` for the hashes of all lines that have a near-copy."""
     spark = docs.sparkSession
     bands = places.select("h", F.explode("bands").alias("band"))
-    ends = bands.groupBy("band").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low < high")
-    members = save(bands.join(ends, "band").distinct(), "line_bands")
+    band = Window.partitionBy("band")
+    members = bands.select("band", "h", F.min("h").over(band).alias("low"), F.max("h").over(band).alias("high"))
+    members = save(members.where("low < high").distinct(), "line_bands")
     pairs = members.select("h", F.explode(F.array("low", "high")).alias("other")).where("h != other")
     pairs = save(pairs.select(F.least("h", "other").alias("a"), F.greatest("h", "other").alias("b")).distinct(), "line_pairs")
 

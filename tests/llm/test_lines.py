@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import random
+import time
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import lines as line_dedup
-from ledgerloom.llm.lines import clean_documents, drop_repeated_lines, keep_first_lines, link_within_bands, similarities, similarity
+from ledgerloom.llm.lines import clean_documents, drop_repeated_lines, keep_first_lines, link_within_bands, similarities, similarity, whole_groups
 from ledgerloom.llm.shared import components
 
 
@@ -98,3 +101,25 @@ def test_documents_table(spark, sf_dir, duck):
     got = clean_documents(spark, sf_dir).collect()
     assert sum(r["n_lines"] for r in got) == n
     assert 0 < sum(r["n_lines"] - r["n_dropped"] for r in got) <= lines
+
+
+def test_groups_stay_whole_across_batches():
+    keys = [1, 1, 2, 3, 3, 3, 3, 4, 5, 5]
+    rows = pa.RecordBatch.from_pydict({"k": keys, "n": list(range(10))})
+    for step in (1, 2, 3, 10):
+        for size in (1, 50, 1000):
+            out = list(whole_groups((rows.slice(i, step) for i in range(0, 10, step)), ["k"], size))
+            assert [n for b in out for n in b["n"].to_pylist()] == list(range(10))
+            assert all(a["k"][-1] != b["k"][0] for a, b in zip(out, out[1:]))
+            assert len(out) == (5 if size == 1 else 1 if size == 1000 else len(out))
+
+
+def test_unlike_lines_of_a_large_band_are_compared_fast():
+    rng = random.Random(10)
+    texts = [sentence(rng, 30).encode() for _ in range(1500)]
+    texts[7] = texts[3] + b"!"
+    similarities(texts[:2])
+    began = time.process_time()
+    found = similarities(texts)
+    assert time.process_time() - began < 3
+    assert found[3, 7] == plain_similarity(texts[3], texts[7]) and found[7, 8] == plain_similarity(texts[7], texts[8])

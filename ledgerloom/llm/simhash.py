@@ -21,6 +21,7 @@ Null and empty texts have fingerprint zero and are linked like any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +38,19 @@ SEED = 42
 SAMPLE, LEAST = 50_000, 25
 #: Fingerprints a shard should hold; comparisons that are made without splitting further.
 SHARD, DIRECT = 4_000, 1 << 18
+#: Bytes of text that are fingerprinted at once; the bits of all their shingles take about thirty times as much memory.
+STEP_BYTES = 1 << 19
 
 
 def fingerprints(texts: list[bytes | None], words: int = 3) -> np.ndarray:
     """SimHash of each text over shingles of ``words`` lower-case words joined by
     blanks; a text with fewer words is one shingle."""
+    size = np.cumsum([len(t or b"") for t in texts], dtype=np.int64)
+    steps = np.flatnonzero(np.diff(size // STEP_BYTES, prepend=-1)).tolist() + [len(texts)]
+    return np.concatenate([np.zeros(0, np.uint64), *(_fingerprints(texts[a:b], words) for a, b in pairwise(steps))])
+
+
+def _fingerprints(texts: list[bytes | None], words: int) -> np.ndarray:
     w = Words(texts, lower=True)
     keep = np.zeros(len(w.data) + 1, np.int8)
     keep[w.start] += 1

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -93,3 +94,13 @@ def test_one_of_each_group_stays(spark, docs):
     assert out.columns == table.columns and sorted(r["doc_id"] for r in out.collect()) == [0, 2, 4]
     assert keep_one_of_each(spark, table.limit(0), "").count() == 0
     assert near_duplicates(table.union(table)).count() == 10
+
+
+def test_memory_does_not_grow_with_the_texts_fingerprinted():
+    texts = [b"some words of a text that is repeated " * 40] * 2500
+    tracemalloc.start()
+    found = fingerprints(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 2500 and set(found.tolist()) == set(fingerprints(texts[:1]).tolist())
+    assert peak < 100 << 20

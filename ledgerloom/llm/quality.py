@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.shared import save, shield
-from ledgerloom.llm.texts import ALNUM, Words, grams, hash_spans, map_texts, mix, repeated, sums, within
+from ledgerloom.llm.texts import ALNUM, SMALL_BLOCK_BYTES, Words, grams, hash_spans, map_texts, mix, repeated, sums, within
 from ledgerloom.sources.tables import read_table
 
 SIGNALS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_capitals long, n_bare long, toxic double"
@@ -133,6 +133,7 @@ def with_signals(docs: DataFrame, model: QualityModel) -> DataFrame:
         lambda block, texts: surface(texts) | {"toxic": _toxicity(texts, lexicon, weights, sieve)},
         SIGNALS,
         keep=True,
+        block_bytes=SMALL_BLOCK_BYTES,
     )
 
 

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from ledgerloom.llm import quality
 from ledgerloom.llm.quality import choose_cutoff, fit_quality, judge, keep_good, rate_documents, risk_is_limited, surface
@@ -96,3 +98,18 @@ def test_documents_table(spark, sf_dir, duck):
     assert len(got) == duck.sql("SELECT count(*) FROM documents").fetchall()[0][0]
     assert all(r["base_failed"] == (r["n_words"] < 50 or 100 * r["n_repeat_words"] > 50 * r["n_words"]) for r in got)
     assert quality.RULES == ("junk", "toxic")
+
+
+def test_signals_take_little_memory(docs, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(9999)}" for _ in range(1000)) for _ in range(700)]  # about 4 MB
+    table, tasks = docs("").select("doc_id", "text"), []
+    monkeypatch.setattr(type(table), "mapInArrow", lambda df, fn, schema: tasks.append(fn))
+    quality.with_signals(table, quality.QualityModel(np.zeros(0, np.uint64), np.zeros(0)))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(700)), "text": texts})
+    tracemalloc.start()
+    try:
+        assert sum(len(b) for b in tasks[0](iter([batch]))) == 700
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()

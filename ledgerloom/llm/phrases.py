@@ -40,6 +40,8 @@ LEAST, BEST = 100, 2000
 SHARD_BYTES, SHARDS = 48 << 20, 20
 #: Bits of the table of candidates.
 SLOTS = 1 << 27
+#: Rows of counts that a task gathers before it adds them up.
+GATHERED = 1 << 19
 
 _BYTES = np.arange(256)
 _BREAK = np.isin(_BYTES, [*b".,;:!?", *range(10, 14)])
@@ -118,6 +120,28 @@ def candidates(texts: DataFrame, shards: int, sizes: tuple[int, ...], least: int
     return local.where(F.col("n") + (shards - F.col("reports")) * (support - 1) >= least).select("h")
 
 
+def add_up(batches: Iterator[pa.RecordBatch], gathered: int = GATHERED) -> Iterator[pa.RecordBatch]:
+    """Add up the counts ``(lang, phrase, n)`` of a task's blocks, so that a phrase leaves the
+    task once; if too many differ to be held, they leave in several parts."""
+    parts, rows = [], 0
+
+    def total() -> pa.Table:
+        sums = pa.Table.from_batches(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
+
+    for batch in batches:
+        parts.append(batch)
+        rows += len(batch)
+        if rows >= gathered:
+            sums = total()
+            parts, rows = sums.to_batches(), len(sums)
+            if rows > gathered // 2:
+                yield from parts
+                parts, rows = [], 0
+    if parts:
+        yield from total().to_batches(max_chunksize=1 << 16)
+
+
 def count_phrases(texts: DataFrame, wanted: np.ndarray, sizes: tuple[int, ...], known: np.ndarray | None) -> DataFrame:
     """``(lang, phrase, n)``: exact counts of the phrases in the table ``wanted``; the empty
     phrase counts all words."""
@@ -144,7 +168,7 @@ def count_phrases(texts: DataFrame, wanted: np.ndarray, sizes: tuple[int, ...],
         grow(p.hash, p.new, keep)
         return {"lang": langs, "phrase": pa.array(phrases, pa.binary()).cast(pa.string()), "n": np.concatenate(counts)}
 
-    return map_texts(texts, count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return map_texts(texts, count, "lang string, phrase string, n long", combine=add_up).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST, shard_bytes: int = SHARD_BYTES) -> DataFrame:

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerloom.llm.phrases import collocations, frequent_phrases, mine_collocations, score_phrases
+from ledgerloom.llm.phrases import add_up, collocations, count_phrases, frequent_phrases, mine_collocations, score_phrases
 
 
 def plain(rows, least, best):
@@ -65,6 +67,31 @@ def test_text_above_the_block_size(spark):
     assert counts == {"": 1_200_000} | dict.fromkeys(["one", "two", "three", "one two", "two three", "one two three"], 400_000)
 
 
+def test_a_task_sends_each_phrase_once(spark, docs, monkeypatch):
+    sent = []
+    texts = docs(*["red fox " * 400_000] * 4).select("lang", "text").coalesce(1)  # a block of its own each
+    frame = type(texts)
+    group = frame.groupBy
+    monkeypatch.setattr(frame, "groupBy", lambda df, *by: (sent.append(df.count()), group(df, *by))[1])
+    every = np.full(16, 2**64 - 1, np.uint64)
+    found = {r["phrase"]: r["n"] for r in count_phrases(texts, every, (1, 2), every).collect()}
+    assert found == {"": 3_200_000, "red": 1_600_000, "fox": 1_600_000, "red fox": 1_600_000, "fox red": 1_599_996}
+    assert sent == [5]
+
+
+def test_counts_that_do_not_fit_leave_in_parts():
+    rng = random.Random(3)
+    rows = [(rng.choice(["en", "de"]), f"p{rng.randrange(60)}", rng.randrange(1, 9)) for _ in range(900)]
+    batches = [pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows[i : i + 30]))), ["lang", "phrase", "n"]) for i in range(0, 900, 30)]
+    for gathered in (50, 200, 10_000):
+        total = Counter()
+        for batch in add_up(iter(batches), gathered):
+            for r in batch.to_pylist():
+                total[r["lang"], r["phrase"]] += r["n"]
+        assert total == sum((Counter({(lang, p): n}) for lang, p, n in rows), Counter())
+    assert list(add_up(iter([]))) == []
+
+
 def test_documents(spark, sf_dir, duck):
     got = [tuple(r) for r in mine_collocations(spark, sf_dir).collect()]
     assert sorted(got) == sorted(plain(duck.sql("SELECT lang, text FROM documents").fetchall(), 100, 2000))
